@@ -1,0 +1,61 @@
+"""One practice database snapshot, with its raw, staged and core views.
+
+``PracticeData`` wires the layers together lazily: nothing is read until a
+report's DataFrame runs, and Catalyst prunes every column a report does not
+need down to the Parquet scan (so, for example, the name hashes of the raw
+layer are only computed by reports that use them).
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clinicflow.sources.extract import EXTRACTS
+from clinicflow.sources.schemas import RAW_SOURCES
+from clinicflow.sources.tables import read_source
+
+
+class PracticeData:
+    """Source snapshot in ``source_dir`` (one Parquet table per source table)."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+
+    def source(self, name: str) -> DataFrame:
+        return read_source(self.spark, self.source_dir, name)
+
+    def raw(self, name: str) -> DataFrame:
+        """Masked extract of a source table, as it lands in the raw layer."""
+        return EXTRACTS[name](self.source(RAW_SOURCES[name]))
+
+    def staged(self, name: str) -> DataFrame:
+        from clinicflow.plans.staging import STAGING_MODELS
+
+        raw_name, model = STAGING_MODELS[name]
+        return model(self.raw(raw_name))
+
+    def staged_tables(self) -> dict[str, DataFrame]:
+        from clinicflow.plans.staging import STAGING_MODELS
+
+        return {name: self.staged(name) for name in STAGING_MODELS}
+
+    @cached_property
+    def receipts_to_appointments(self) -> DataFrame:
+        from clinicflow.plans.marts import fct_receipts_to_appointments
+
+        return fct_receipts_to_appointments(self.staged("stg_receipts"), self.staged("stg_appointments"))
+
+    @cached_property
+    def receipt_summary(self) -> DataFrame:
+        from clinicflow.plans.marts import dim_receipts
+
+        return dim_receipts(self.receipts_to_appointments)
+
+    @cached_property
+    def accounting_documents(self) -> DataFrame:
+        from clinicflow.plans.marts import fct_accounting_documents
+
+        return fct_accounting_documents(self.staged("stg_invoices"), self.staged("stg_invoice_line_items"))
