@@ -7,23 +7,49 @@ inference on large inputs.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+# The column types that occur in the practice database.
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "decimal(12,2)": DecimalType(12, 2),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """StructType from a ``"name type, name type"`` list (session-free, unlike ``fromDDL``)."""
+    fields = []
+    for item in columns.split(", "):
+        name, type_name = item.split(" ")
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 # Source tables as the practice database exposes them (legacy German names).
 SOURCE_SCHEMAS: dict[str, StructType] = {
-    "src_appointments": StructType.fromDDL(
+    "src_appointments": _schema(
         "Nr bigint, REZ_Nr bigint, Datum int, MIT_Kurzname string, Brutto decimal(12,2), "
         "Zuzahlung decimal(12,2), Kennzeichen string, Ausgefallen int, Multi int, Begruendung string, "
         "Text string, ChangeDate int, ChangeTime int, BereitsErhalten int, Teletherapie int, "
         "AzhUnterbrechung int, DcStatus int"
     ),
-    "src_employees": StructType.fromDDL(
+    "src_employees": _schema(
         "Nr bigint, Kurzname string, Name string, Nachname string, Vorname string, Titel string, "
         "Geschlecht string, Geburtsdatum int, IK string, Abrechnungscode string, Passwort string, "
         "Kontonummer string, Kreditinstitut string, BLZ string, Qualifikation string, Sollzeit int, "
         "Ort string, Notiz string, Ausgeschieden int, ChangeDate int, ChangeTime int"
     ),
-    "src_receipts": StructType.fromDDL(
+    "src_receipts": _schema(
         "Nr bigint, REC_Nummer string, Euro int, Art string, Datum int, Soll int, Termine int, "
         "Ausgefallen int, Verordnung int, Behandlungsbeginn int, Hausbesuch int, Heim int, Bericht int, "
         "Gruppentherapie int, Kilometer decimal(12,2), Brutto decimal(12,2), Zuzahlung decimal(12,2), "
@@ -34,7 +60,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         "PAT_Versichertennummer string, ARZ_Name string, DIA_Diagnose string, Diagnosetext string, "
         "Heilmittelbereich string, Zustand string"
     ),
-    "src_invoices": StructType.fromDDL(
+    "src_invoices": _schema(
         "Id bigint, Nr bigint, Nummer string, StornoNummer string, Nachberechnung int, REZ_Nr bigint, "
         "SEN_Nr bigint, Art string, Datum int, Von int, Bis int, Faelligkeitsdatum int, Mahndatum_1 int, "
         "Mahndatum_2 int, Mahndatum_3 int, Eingangsdatum int, ChangeDate int, ChangeTime int, "
@@ -42,7 +68,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         "Zustand string, Versendet int, Betrag decimal(12,2), MwSt decimal(12,2), "
         "Teilzahlung decimal(12,2), Kuerzung decimal(12,2), Rezepte int"
     ),
-    "src_invoice_lines": StructType.fromDDL(
+    "src_invoice_lines": _schema(
         "Nr bigint, RZE_Nr int, Euro int, PAT_Name string, PAT_Geburtsdatum int, "
         "PAT_Versichertennummer string, PAT_Status string, REZ_Nr bigint, LEI_Nummer string, Von int, "
         "Bis int, Faktor decimal(12,2), Anzahl int, Brutto decimal(12,2), Zuzahlung decimal(12,2), "
@@ -56,12 +82,12 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 # Raw layer: the masked extracts, with the column order and types they land with.
 RAW_SCHEMAS: dict[str, StructType] = {
     "raw_appointments": SOURCE_SCHEMAS["src_appointments"],
-    "raw_employees": StructType.fromDDL(
+    "raw_employees": _schema(
         "Nr bigint, Kurzname string, Name string, Nachname string, Vorname string, Titel string, "
         "Geschlecht string, Geburtsdatum int, IK string, Abrechnungscode string, Qualifikation string, "
         "Sollzeit int, Ort string, Notiz string, Ausgeschieden int, ChangeDate int, ChangeTime int"
     ),
-    "raw_receipts": StructType.fromDDL(
+    "raw_receipts": _schema(
         "Nr bigint, REC_Nummer string, Euro int, Art string, Datum int, Soll int, Termine int, "
         "Ausgefallen int, Verordnung int, Behandlungsbeginn int, Hausbesuch int, Heim int, Bericht int, "
         "Gruppentherapie int, Kilometer decimal(12,2), Brutto decimal(12,2), Zuzahlung decimal(12,2), "
@@ -73,7 +99,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         "Heilmittelbereich string, Zustand string"
     ),
     "raw_invoices": SOURCE_SCHEMAS["src_invoices"],
-    "raw_invoice_line_items": StructType.fromDDL(
+    "raw_invoice_line_items": _schema(
         "Nr bigint, RZE_Nr int, Euro int, PAT_Name string, PAT_Geburtsjahr int, PAT_Status string, "
         "REZ_Nr bigint, LEI_Nummer string, Von int, Bis int, Faktor decimal(12,2), Anzahl int, "
         "Brutto decimal(12,2), Zuzahlung decimal(12,2), Netto decimal(12,2), Eigenanteil decimal(12,2), "
