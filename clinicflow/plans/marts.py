@@ -35,15 +35,9 @@ RECEIPTS_TO_APPOINTMENTS_COLUMNS = [
 ]
 
 
-def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Every prescription once per appointment, or once with empty appointment columns.
-
-    Appointments that belong to no known prescription (the placeholder 0
-    included) are dropped. Both employee codes turn an exact ``''`` into NULL.
-    Prescription amounts repeat on each appointment row and must not be summed
-    over appointments.
-    """
-    r = receipts.select(
+def receipt_side(receipts: DataFrame) -> DataFrame:
+    """Prescription columns of the appointment fact."""
+    return receipts.select(
         "receipt_id",
         "invoice_number",
         "receipt_date",
@@ -63,7 +57,11 @@ def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -
         F.col("supplementary_payment").alias("receipt_supplementary_value"),
         F.col("flat_rate").alias("receipt_flat_rate"),
     )
-    a = appointments.select(
+
+
+def appointment_side(appointments: DataFrame) -> DataFrame:
+    """Appointment columns of the appointment fact."""
+    return appointments.select(
         "receipt_id",
         "appointment_id",
         "appointment_date",
@@ -73,7 +71,25 @@ def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -
         F.col("gross_value").alias("appointment_gross_value"),
         F.col("supplementary_value").alias("appointment_supplementary_value"),
     )
-    return keep_left_join(r, a, "receipt_id").select(*RECEIPTS_TO_APPOINTMENTS_COLUMNS)
+
+
+def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Every prescription once per appointment, or once with empty appointment columns.
+
+    Appointments that belong to no known prescription (the placeholder 0
+    included) are dropped. Both employee codes turn an exact ``''`` into NULL.
+    Prescription amounts repeat on each appointment row and must not be summed
+    over appointments.
+    """
+    joined = keep_left_join(receipt_side(receipts), appointment_side(appointments), "receipt_id")
+    return joined.select(*RECEIPTS_TO_APPOINTMENTS_COLUMNS)
+
+
+def appointments_with_receipt(receipts: DataFrame, appointments: DataFrame) -> DataFrame:
+    """The fact rows that carry an appointment: appointments joined to their
+    known prescription. Also valid when ``appointments`` is a stream."""
+    joined = appointment_side(appointments).join(receipt_side(receipts), "receipt_id", "inner")
+    return joined.select(*RECEIPTS_TO_APPOINTMENTS_COLUMNS)
 
 
 ACCOUNTING_DOCUMENTS_COLUMNS = [
