@@ -40,8 +40,6 @@ CORE_INPUTS: dict[str, tuple[str, ...]] = {
     "dim_receipts": ("stg_receipts", "stg_appointments"),
     "fct_accounting_documents": ("stg_invoices", "stg_invoice_line_items"),
 }
-# Stored order of the appointment fact: by prescription, then date with NULLs first.
-RECEIPTS_TO_APPOINTMENTS_ORDER = [F.asc("receipt_id"), F.asc_nulls_first("appointment_date")]
 
 
 def default_root(spark: SparkSession, source_dir: str) -> str:
@@ -138,7 +136,8 @@ def _staged(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _ordered_fact(staged: Mapping[str, DataFrame]) -> DataFrame:
     fact = fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"])
-    return fact.orderBy(*RECEIPTS_TO_APPOINTMENTS_ORDER)
+    # stored by prescription, then appointment date with NULLs first
+    return fact.orderBy(F.asc("receipt_id"), F.asc_nulls_first("appointment_date"))
 
 
 def publish_core_table(staged: Mapping[str, DataFrame], name: str, root: str) -> Published:
