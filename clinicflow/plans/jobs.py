@@ -312,3 +312,15 @@ def unknown_employee_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice lines exported more than once as identical rows."""
     return audits.repeated_invoice_lines(PracticeData(spark, source_dir).source("src_invoice_lines"))
+
+
+# ---------------------------------------------------------------- privacy
+
+
+def pseudonyms_compatible_with_existing_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crosswalk from this library's pseudonyms to the legacy extract's, per personal column."""
+    from clinicflow.plans.pseudonyms import pseudonym_crosswalk
+
+    data = PracticeData(spark, source_dir)
+    tables = {name: data.source(name) for name in ("src_appointments", "src_receipts", "src_invoices", "src_invoice_lines")}
+    return pseudonym_crosswalk(tables)
