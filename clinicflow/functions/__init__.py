@@ -13,7 +13,9 @@ from clinicflow.functions.dates import (
     period_start,
     serial_date,
     serial_date_floor,
+    serial_before,
     serial_date_nonzero,
+    serial_on_or_after,
 )
 from clinicflow.functions.privacy import (
     generalize_birth_year,
@@ -67,7 +69,9 @@ __all__ = [
     "safe_ratio",
     "serial_date",
     "serial_date_floor",
+    "serial_before",
     "serial_date_nonzero",
+    "serial_on_or_after",
     "suppress_columns",
     "to_days_average",
     "to_flag",

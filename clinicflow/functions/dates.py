@@ -88,6 +88,18 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
+def serial_on_or_after(c: Column | str, start: Column | dt.date) -> Column:
+    """Raw-serial form of ``decoded date >= start``, for filtering at the scan."""
+    start = F.lit(start) if isinstance(start, dt.date) else start
+    return _col(c) >= F.datediff(start, F.lit(SERIAL_EPOCH))
+
+
+def serial_before(c: Column | str, end: Column | dt.date) -> Column:
+    """Raw-serial form of ``decoded date < end``."""
+    end = F.lit(end) if isinstance(end, dt.date) else end
+    return _col(c) < F.datediff(end, F.lit(SERIAL_EPOCH))
+
+
 def as_of_date(as_of: dt.date | None) -> Column:
     """The report date: a fixed date, or today's date when ``None``."""
     return F.current_date() if as_of is None else F.lit(as_of)

@@ -11,11 +11,27 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinicflow.functions import as_of_date, serial_before, serial_on_or_after
 from clinicflow.plans import audits, billing, patients, quality, reports
 from clinicflow.plans.marts import fct_accounting_documents
 from clinicflow.sources.practice import PracticeData
 
+
+
+def _appointments_from(spark: SparkSession, source_dir: str, start: F.Column | dt.date, end: F.Column | None = None):
+    """Snapshot whose appointment scan skips rows dated before ``start`` (and from ``end`` on).
+
+    Only for reports that keep nothing but held, dated appointments in that
+    window: prescriptions without appointments drop out of those anyway.
+    """
+    predicate = serial_on_or_after("Datum", start)
+    if end is not None:
+        predicate = predicate & serial_before("Datum", end)
+    return PracticeData(spark, source_dir, {"src_appointments": predicate})
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -67,27 +83,34 @@ def treatment_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_appointments_to_date(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Held appointments two months back up to today's day of month, against the month before."""
-    return reports.kpi_appointments_to_date(PracticeData(spark, source_dir).receipts_to_appointments, as_of)
+    data = _appointments_from(spark, source_dir, reports.kpi_window_start(as_of))
+    return reports.kpi_appointments_to_date(data.receipts_to_appointments, as_of)
 
 
 def kpi_gross_value_to_date(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Gross value of held appointments two months back up to today's day of month, against the month before."""
-    return reports.kpi_gross_value_to_date(PracticeData(spark, source_dir).receipts_to_appointments, as_of)
+    data = _appointments_from(spark, source_dir, reports.kpi_window_start(as_of))
+    return reports.kpi_gross_value_to_date(data.receipts_to_appointments, as_of)
 
 
 def kpi_open_gross_value(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Gross value of this year's appointments on prescriptions not yet invoiced."""
-    return reports.kpi_open_gross_value(PracticeData(spark, source_dir).receipts_to_appointments, as_of)
+    year_start = F.trunc(as_of_date(as_of), "year")
+    data = _appointments_from(spark, source_dir, year_start, F.add_months(year_start, 12))
+    return reports.kpi_open_gross_value(data.receipts_to_appointments, as_of)
 
 
 def kpi_new_receipts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """New prescriptions from three months back onward and the value of their held appointments."""
-    return reports.kpi_new_receipts(PracticeData(spark, source_dir).receipts_to_appointments, as_of)
+    recent = serial_on_or_after("Datum", reports.kpi_window_start(as_of))
+    data = PracticeData(spark, source_dir, {"src_receipts": recent})
+    return reports.kpi_new_receipts(data.receipts_to_appointments, as_of)
 
 
 def kpi_appointments_full_month(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Held appointments in the whole month two months back, against the month before."""
-    return reports.kpi_appointments_full_month(PracticeData(spark, source_dir).receipts_to_appointments, as_of)
+    data = _appointments_from(spark, source_dir, reports.kpi_window_start(as_of))
+    return reports.kpi_appointments_full_month(data.receipts_to_appointments, as_of)
 
 
 def monthly_appointments_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +120,8 @@ def monthly_appointments_by_employee(spark: SparkSession, source_dir: str) -> Da
 
 def weekly_appointments_by_employee(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Held appointments per employee and ISO week since 1 January."""
-    return reports.weekly_appointments_by_employee(PracticeData(spark, source_dir).receipts_to_appointments, as_of)
+    data = _appointments_from(spark, source_dir, F.trunc(as_of_date(as_of), "year"))
+    return reports.weekly_appointments_by_employee(data.receipts_to_appointments, as_of)
 
 
 def monthly_gross_value_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +133,8 @@ def average_gross_value_by_employee(
     spark: SparkSession, source_dir: str, since: dt.date = reports.DEFAULT_AVERAGE_SINCE
 ) -> DataFrame:
     """Average gross value of a held appointment per employee since ``since``."""
-    return reports.average_gross_value_by_employee(PracticeData(spark, source_dir).receipts_to_appointments, since)
+    data = _appointments_from(spark, source_dir, since)
+    return reports.average_gross_value_by_employee(data.receipts_to_appointments, since)
 
 
 def monthly_payer_mix(spark: SparkSession, source_dir: str) -> DataFrame:

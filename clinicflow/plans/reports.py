@@ -48,7 +48,7 @@ DEFAULT_AVERAGE_SINCE = dt.date(2024, 1, 1)
 KPI_LAG_MONTHS = 2
 
 
-def _kpi_window_start(as_of: dt.date | None) -> F.Column:
+def kpi_window_start(as_of: dt.date | None) -> F.Column:
     """First day of the comparison month (one before the KPI's "current" month)."""
     return F.add_months(F.trunc(as_of_date(as_of), "month"), -(KPI_LAG_MONTHS + 1))
 
@@ -56,7 +56,7 @@ def _kpi_window_start(as_of: dt.date | None) -> F.Column:
 def kpi_appointments_to_date(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Held appointments in the KPI month up to today's day of month, against the month before."""
     held = through_day_of_month(
-        on_or_after(not_cancelled(fact), "appointment_date", _kpi_window_start(as_of)), "appointment_date", as_of
+        on_or_after(not_cancelled(fact), "appointment_date", kpi_window_start(as_of)), "appointment_date", as_of
     )
     return period_over_period(
         held, "appointment_date", as_of, "appointment_id", "number_of_appointments_current_month", "count",
@@ -67,7 +67,7 @@ def kpi_appointments_to_date(fact: DataFrame, as_of: dt.date | None = None) -> D
 def kpi_gross_value_to_date(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Gross value of held appointments in the KPI month up to today's day of month, against the month before."""
     held = through_day_of_month(
-        on_or_after(not_cancelled(fact), "appointment_date", _kpi_window_start(as_of)), "appointment_date", as_of
+        on_or_after(not_cancelled(fact), "appointment_date", kpi_window_start(as_of)), "appointment_date", as_of
     )
     return period_over_period(
         held, "appointment_date", as_of, "appointment_gross_value", "gross_value_current_month", "sum",
@@ -77,7 +77,7 @@ def kpi_gross_value_to_date(fact: DataFrame, as_of: dt.date | None = None) -> Da
 
 def kpi_appointments_full_month(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Held appointments in the whole KPI month, against the whole month before."""
-    held = on_or_after(not_cancelled(fact), "appointment_date", _kpi_window_start(as_of))
+    held = on_or_after(not_cancelled(fact), "appointment_date", kpi_window_start(as_of))
     return period_over_period(
         held, "appointment_date", as_of, "appointment_id", "number_of_appointments_current_month", "count",
         KPI_LAG_MONTHS,
@@ -95,7 +95,7 @@ def kpi_new_receipts(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame
 
     A prescription with no held appointment yet is not counted.
     """
-    recent = on_or_after(not_cancelled(fact), "receipt_date", _kpi_window_start(as_of))
+    recent = on_or_after(not_cancelled(fact), "receipt_date", kpi_window_start(as_of))
     return distinct_count_with_total(
         recent, "receipt_id", "appointment_gross_value", "number_of_new_receipts", "gross_value_of_new_receipts"
     )
@@ -287,14 +287,25 @@ def unbilled_value_by_employee_month(fact: DataFrame) -> DataFrame:
 def appointment_intervals(fact: DataFrame) -> DataFrame:
     """Days between each held appointment and the previous held one of the same prescription.
 
-    The window is partitioned by prescription; a prescription holds a handful
-    of sessions, and unknown prescriptions (the placeholder key) never reach
-    the fact, so no window partition grows with the table.
+    Rows are ordered by (date, appointment id) within a prescription. Only
+    the first appointment of a (prescription, day) has a previous *day*; the
+    others follow one on the same day (0 days). So the window runs over the
+    distinct (prescription, day) pairs, whose number per prescription is
+    bounded by the calendar rather than by the data, and the per-day first
+    appointment comes from a partial aggregation. A prescription holding a
+    large share of all rows is thus never gathered in one task.
     """
-    held = not_cancelled(fact).where(F.col("appointment_date").isNotNull())
-    w = Window.partitionBy("receipt_id").orderBy("appointment_date", "appointment_id")
-    previous = F.lag("appointment_date").over(w)
-    return held.select(
+    held = not_cancelled(fact).where(F.col("appointment_date").isNotNull()).select(
+        "appointment_id", "receipt_id", "appointment_date", "appointment_employee_short"
+    )
+    days = held.groupBy("receipt_id", "appointment_date").agg(F.min("appointment_id").alias("first_of_day"))
+    by_day = Window.partitionBy("receipt_id").orderBy("appointment_date")
+    days = days.withColumn("previous_day", F.lag("appointment_date").over(by_day))
+    joined = held.join(days, ["receipt_id", "appointment_date"], "inner")
+    previous = F.when(F.col("appointment_id") == F.col("first_of_day"), F.col("previous_day")).otherwise(
+        F.col("appointment_date")
+    )
+    return joined.select(
         "appointment_id",
         "receipt_id",
         "appointment_date",

@@ -8,9 +8,10 @@ layer are only computed by reports that use them).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clinicflow.sources.extract import EXTRACTS
 from clinicflow.sources.schemas import RAW_SOURCES
@@ -18,14 +19,24 @@ from clinicflow.sources.tables import read_source
 
 
 class PracticeData:
-    """Source snapshot in ``source_dir`` (one Parquet table per source table)."""
+    """Source snapshot in ``source_dir`` (one Parquet table per source table).
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``source_filters`` are predicates on raw source columns applied at the
+    scan, where the Parquet reader can use them to skip row groups. A job
+    passes one only when its own filter on a decoded column already implies
+    it (for example, a date window on appointments), so results are
+    unchanged while far less is read.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, source_filters: Mapping[str, Column] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.source_filters = dict(source_filters or {})
 
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        df = read_source(self.spark, self.source_dir, name)
+        predicate = self.source_filters.get(name)
+        return df if predicate is None else df.where(predicate)
 
     def raw(self, name: str) -> DataFrame:
         """Masked extract of a source table, as it lands in the raw layer."""
