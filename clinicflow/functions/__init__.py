@@ -6,6 +6,7 @@ from clinicflow.functions.dates import (
     age_in_year,
     as_of_date,
     birth_year,
+    calendar_parts,
     days_between,
     dunning_dates,
     iso_week,
@@ -52,6 +53,7 @@ __all__ = [
     "as_of_date",
     "birth_year",
     "blank_to_null",
+    "calendar_parts",
     "days_between",
     "dunning_dates",
     "exact_ratio",

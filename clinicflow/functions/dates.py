@@ -83,6 +83,12 @@ def iso_week(c: Column | str) -> Column:
     return F.weekofyear(_col(c))
 
 
+def calendar_parts(c: Column | str) -> tuple[Column, Column, Column]:
+    """Calendar year, day of month and ISO week number of a date."""
+    c = _col(c)
+    return F.year(c), F.dayofmonth(c), F.weekofyear(c)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.datediff(_col(end), _col(start))

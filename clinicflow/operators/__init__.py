@@ -13,6 +13,7 @@ from clinicflow.operators.filters import (
     in_calendar_year,
     not_cancelled,
     on_or_after,
+    project_rename,
     through_day_of_month,
     uninvoiced,
     with_employee,
@@ -38,6 +39,7 @@ __all__ = [
     "order_treatment_history",
     "period_over_period",
     "period_rollup",
+    "project_rename",
     "pooled_ratio",
     "rank_categories",
     "share_of_total",

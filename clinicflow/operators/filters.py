@@ -15,6 +15,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select source columns under new names, in the mapping's order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 def not_cancelled(df: DataFrame, flag: str = "is_cancelled") -> DataFrame:
     """Held appointments only. A NULL flag (a prescription without appointments) is dropped too."""
     return df.where(~F.col(flag))
