@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions import PLAUSIBLE_APPOINTMENT_FLOOR
+from clinicflow.functions import (
+    PAYER_CLASSES,
+    PLAUSIBLE_APPOINTMENT_FLOOR,
+    days_between,
+    period_start,
+    safe_ratio,
+    serial_date_floor,
+    to_flag,
+    to_money,
+)
+
+# An appointment changed more than this many days after it took place is a late edit.
+LATE_EDIT_DAYS = 30
 
 
 def _appointment_counts(appointments: DataFrame) -> DataFrame:
@@ -110,3 +122,49 @@ def repeated_invoice_lines(src_lines: DataFrame) -> DataFrame:
     """Invoice lines exported more than once as identical rows (all columns equal, NULL equal to NULL)."""
     copies = src_lines.groupBy(*src_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select(F.col("Nr").alias("invoice_line_item_id"), "copies")
+
+
+def double_booked_appointments(src_appointments: DataFrame) -> DataFrame:
+    """Sessions booked more than once: rows identical in every column but the id.
+
+    One row per group of identical bookings (NULL equal to NULL), with the
+    number of bookings, the lowest and highest id, and the session as staged.
+    Grouping is a single aggregation, so a large group is combined map-side
+    and its ids are never listed.
+    """
+    same = [c for c in src_appointments.columns if c != "Nr"]
+    groups = src_appointments.groupBy(*same).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.min("Nr").alias("first_appointment_id"),
+        F.max("Nr").alias("last_appointment_id"),
+    )
+    return groups.where(F.col("bookings") > 1).select(
+        "first_appointment_id",
+        "last_appointment_id",
+        "bookings",
+        F.col("REZ_Nr").alias("receipt_id"),
+        serial_date_floor("Datum").alias("appointment_date"),
+        F.col("MIT_Kurzname").alias("employee_short"),
+        to_flag("Ausgefallen").alias("is_cancelled"),
+        to_money("Brutto").alias("gross_value"),
+    )
+
+
+def late_appointment_edits(appointments: DataFrame, late_after_days: int = LATE_EDIT_DAYS) -> DataFrame:
+    """Per session month, appointments last changed more than ``late_after_days`` after they took place."""
+    dated = appointments.where(F.col("appointment_date").isNotNull())
+    late = days_between("appointment_date", "updated_at") > F.lit(late_after_days)
+    counted = dated.groupBy(period_start("appointment_date").alias("appointment_month")).agg(
+        F.count(F.lit(1)).alias("appointments"), F.count(F.when(late, 1)).alias("late_edits")
+    )
+    return counted.withColumn("late_edit_share", safe_ratio(F.col("late_edits"), F.col("appointments")))
+
+
+def unmapped_payer_codes(receipts: DataFrame) -> DataFrame:
+    """Payer codes on prescriptions that map to no payer class (case variants, blanks, NULL)."""
+    unknown = receipts.where(F.col("receipt_type").isNull() | ~F.col("receipt_type").isin(*PAYER_CLASSES))
+    return unknown.groupBy("receipt_type").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.min("receipt_date").alias("first_receipt_date"),
+        F.max("receipt_date").alias("last_receipt_date"),
+    )

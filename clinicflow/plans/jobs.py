@@ -339,6 +339,21 @@ def repeated_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.repeated_invoice_lines(PracticeData(spark, source_dir).source("src_invoice_lines"))
 
 
+def double_booked_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions booked more than once (identical rows but for the id)."""
+    return audits.double_booked_appointments(PracticeData(spark, source_dir).source("src_appointments"))
+
+
+def late_appointment_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, appointments changed more than 30 days after they took place."""
+    return audits.late_appointment_edits(PracticeData(spark, source_dir).staged("stg_appointments"))
+
+
+def unmapped_payer_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prescription payer codes that map to no payer class."""
+    return audits.unmapped_payer_codes(PracticeData(spark, source_dir).staged("stg_receipts"))
+
+
 # ---------------------------------------------------------------- privacy
 
 

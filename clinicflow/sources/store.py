@@ -77,10 +77,18 @@ class Published:
 
 
 def register_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    """Make ``layer.name`` resolvable in SQL, pointing at the table folder."""
+    """Make ``layer.name`` resolvable in SQL as an external table over the table folder.
+
+    An existing registration is re-pointed to ``path``; a managed table or
+    view of the same name is left alone and reported, never dropped.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     qualified = f"`{layer}`.`{name}`"
     if spark.catalog.tableExists(f"{layer}.{name}"):
+        existing = spark.catalog.getTable(f"{layer}.{name}")
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"{layer}.{name} exists as a {existing.tableType} table; not replacing it")
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
         spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
