@@ -74,3 +74,21 @@ def test_hourly_refresh_twice_gives_the_same_tables(spark, sf001, root):
     assert {r[1] for r in first} == set(pipeline.RAW_TABLES) | set(pipeline.CORE_TABLES)
     for name in pipeline.SERVING_TABLES:
         assert read_table(spark, root, "serving", name).count() == read_table(spark, root, "core", name).count()
+
+
+def test_duplicate_prescription_key_blocks_only_its_tables(spark, root):
+    from clinicflow.sources.extract import EXTRACTS
+
+    from builders import source_table, small_practice
+
+    src = small_practice(spark)
+    # made-up prescription rows for the test: prescription 1 appears twice
+    receipts = src["src_receipts"].unionByName(src["src_receipts"].where("Nr = 1"))
+    empty = {name: source_table(spark, name, []) for name in ("src_invoices", "src_invoice_lines", "src_employees")}
+    sources = {"src_receipts": receipts, "src_appointments": src["src_appointments"], **empty}
+    raw = {raw_name: EXTRACTS[raw_name](sources[src_name]) for raw_name, src_name in pipeline.RAW_SOURCES.items()}
+    outcomes = {o.table_name: o for o in pipeline.refresh_marts_from(raw, root)}
+    assert not outcomes["fct_receipts_to_appointments"].published
+    assert not outcomes["dim_receipts"].published
+    assert outcomes["fct_accounting_documents"].published
+    assert outcomes["fct_accounting_documents"].row_count == 0

@@ -127,3 +127,29 @@ def test_unbilled_receipts_order(fact):
 def test_treatment_history_order(fact):
     got = [(r.receipt_id, r.appointment_id) for r in reports.treatment_history(fact).collect()]
     assert got == [(1, 10), (1, 11), (1, 12), (1, 13), (2, 20), (2, 21), (2, 22), (3, None), (4, 40)]
+
+
+def test_accounting_documents_order_and_reversal(spark):
+    from clinicflow.plans.staging import stg_invoice_line_items, stg_invoices
+    from clinicflow.sources.extract import extract_invoice_line_items, extract_invoices
+
+    from builders import money, source_table
+
+    invoices = source_table(spark, "src_invoices", [
+        {"Id": 1, "Nummer": "R1", "StornoNummer": "", "Betrag": money(130), "KAS_IK": "IK1", "Name": "Kasse"},
+        {"Id": 2, "Nummer": "R2", "StornoNummer": "R1", "Betrag": money(-130), "KAS_IK": "IK1", "Name": "Kasse"},
+    ])
+    lines = source_table(spark, "src_invoice_lines", [
+        {"Nr": 100, "REC_Nummer": "R1", "Brutto": money(80), "REZ_Nr": 5},
+        {"Nr": 101, "REC_Nummer": "R1", "Brutto": money(50), "REZ_Nr": 5},
+        {"Nr": 102, "REC_Nummer": "R9", "Brutto": money(10), "REZ_Nr": 6},
+    ])
+    fact = marts.fct_accounting_documents(
+        stg_invoices(extract_invoices(invoices)), stg_invoice_line_items(extract_invoice_line_items(lines)), ordered=True
+    )
+    got = [(r.invoice_id, r.is_cancellation, r.total_gross, r.line_total_gross) for r in fact.collect()]
+    assert got == [
+        (2, True, Decimal("-130.0000"), None),
+        (1, False, Decimal("130.0000"), Decimal("50.0000")),
+        (1, False, Decimal("130.0000"), Decimal("80.0000")),
+    ]
