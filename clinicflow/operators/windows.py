@@ -28,9 +28,16 @@ def order_treatment_history(fact: DataFrame) -> DataFrame:
     )
 
 
-def order_by_completion(df: DataFrame, done: str, planned: str) -> DataFrame:
-    """Most complete first: ``done / planned`` descending, undefined ratios last."""
-    return df.orderBy(safe_ratio(F.col(done), F.col(planned)).desc_nulls_last())
+def order_by_completion(df: DataFrame, done: str, planned: str, tie_break: str | None = None) -> DataFrame:
+    """Most complete first: ``done / planned`` descending, undefined ratios last.
+
+    Many rows share a ratio (1.0 above all); ``tie_break`` gives the sort a
+    unique key, so its range partitioning can split a large tie.
+    """
+    order = [safe_ratio(F.col(done), F.col(planned)).desc_nulls_last()]
+    if tie_break is not None:
+        order.append(F.asc_nulls_first(tie_break))
+    return df.orderBy(*order)
 
 
 def rank_categories(df: DataFrame, value: str | Column, key: str) -> DataFrame:

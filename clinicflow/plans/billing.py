@@ -44,7 +44,9 @@ def cancellation_invoice_pairs(invoices: DataFrame) -> DataFrame:
         F.col("total_gross").alias("reversal_total_gross"),
         F.col("cancellation_invoice_number").alias("reversed_number"),
     )
-    originals = invoices.where(F.col("invoice_number").isNotNull()).select(
+    # a reversal's number is never blank (blank is staged as NULL), so blank drafts cannot be
+    # reversed; leaving them out keeps a large blank-number group away from the join
+    originals = invoices.where(F.col("invoice_number").isNotNull() & (F.col("invoice_number") != F.lit(""))).select(
         F.col("invoice_number").alias("reversed_number"),
         F.col("invoice_id").alias("original_invoice_id"),
         F.col("total_gross").alias("original_total_gross"),

@@ -136,8 +136,9 @@ def _staged(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _ordered_fact(staged: Mapping[str, DataFrame]) -> DataFrame:
     fact = fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"])
-    # stored by prescription, then appointment date with NULLs first
-    return fact.orderBy(F.asc("receipt_id"), F.asc_nulls_first("appointment_date"))
+    # stored by prescription, then appointment date with NULLs first; the appointment id
+    # breaks ties, so the range partitioning of the sort can split a busy prescription
+    return fact.orderBy(F.asc("receipt_id"), F.asc_nulls_first("appointment_date"), F.asc_nulls_first("appointment_id"))
 
 
 def publish_core_table(staged: Mapping[str, DataFrame], name: str, root: str) -> Published:

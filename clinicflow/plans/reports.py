@@ -175,7 +175,7 @@ def unbilled_receipts(fact: DataFrame) -> DataFrame:
         F.max("number_of_treatments").alias("treatments_on_receipt"),
         F.max("number_of_appointments").alias("appointments_on_receipt"),
     )
-    return order_by_completion(rolled, "appointments_on_receipt", "treatments_on_receipt")
+    return order_by_completion(rolled, "appointments_on_receipt", "treatments_on_receipt", tie_break="receipt_id")
 
 
 def treatment_history(fact: DataFrame) -> DataFrame:
