@@ -15,13 +15,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from clinicflow.plans import jobs, pipeline
+from clinicflow.plans import dashboard, jobs, pipeline
 from clinicflow.streaming import appointments as streaming
 
 
 def available_jobs() -> dict:
     out = {}
-    for module in (jobs, pipeline, streaming):
+    for module in (jobs, pipeline, dashboard, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"]:

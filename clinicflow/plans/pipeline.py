@@ -49,7 +49,7 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
     return f"{lake_root(spark)}/clinicflow/{label}-{digest}"
 
 
-def _root(spark: SparkSession, source_dir: str, root: str | None) -> str:
+def resolve_root(spark: SparkSession, source_dir: str, root: str | None) -> str:
     return root or default_root(spark, source_dir)
 
 
@@ -69,7 +69,7 @@ def extract_to_raw(sources: Mapping[str, DataFrame], raw_name: str, root: str) -
 
 def _extract_job(spark: SparkSession, source_dir: str, raw_name: str, root: str | None) -> DataFrame:
     data = PracticeData(spark, source_dir)
-    published = extract_to_raw({RAW_SOURCES[raw_name]: data.source(RAW_SOURCES[raw_name])}, raw_name, _root(spark, source_dir, root))
+    published = extract_to_raw({RAW_SOURCES[raw_name]: data.source(RAW_SOURCES[raw_name])}, raw_name, resolve_root(spark, source_dir, root))
     return spark.read.parquet(published.path)
 
 
@@ -121,7 +121,7 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def load_raw_layer(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run the five extracts; one row per raw table with the rows landed."""
-    published = load_raw_layer_from(_sources(spark, source_dir), _root(spark, source_dir, root))
+    published = load_raw_layer_from(_sources(spark, source_dir), resolve_root(spark, source_dir, root))
     return _published_rows(
         spark, "table_name string, row_count bigint", [(p.name, p.row_count) for p in published]
     )
@@ -165,7 +165,7 @@ def publish_core_table(staged: Mapping[str, DataFrame], name: str, root: str) ->
 
 def _build_job(spark: SparkSession, source_dir: str, name: str, root: str | None) -> DataFrame:
     data = PracticeData(spark, source_dir)
-    root = _root(spark, source_dir, root)
+    root = resolve_root(spark, source_dir, root)
     staged = data.staged_tables()
     if name == "dim_receipts":
         fact = fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"])
@@ -228,7 +228,7 @@ def refresh_marts(spark: SparkSession, source_dir: str, root: str | None = None)
     """Stage, audit and publish the core tables from a source snapshot; one row per core table."""
     data = PracticeData(spark, source_dir)
     raw = {name: data.raw(name) for name in RAW_TABLES}
-    outcomes = refresh_marts_from(raw, _root(spark, source_dir, root))
+    outcomes = refresh_marts_from(raw, resolve_root(spark, source_dir, root))
     return _published_rows(spark, _CORE_SCHEMA, [(o.table_name, o.published, o.row_count) for o in outcomes])
 
 
@@ -242,7 +242,7 @@ def export_serving_from(root: str, spark: SparkSession) -> list[Published]:
 
 def export_serving(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Export the serving copies; builds the core tables first if they were never published."""
-    root = _root(spark, source_dir, root)
+    root = resolve_root(spark, source_dir, root)
     if not all(table_exists(spark, root, "core", name) for name in SERVING_TABLES):
         data = PracticeData(spark, source_dir)
         refresh_marts_from({name: data.raw(name) for name in RAW_TABLES}, root)
@@ -268,5 +268,5 @@ def hourly_refresh_from(sources: Mapping[str, DataFrame], root: str) -> list[tup
 
 def hourly_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The scheduled entry point; one row per raw and core table handled."""
-    rows = hourly_refresh_from(_sources(spark, source_dir), _root(spark, source_dir, root))
+    rows = hourly_refresh_from(_sources(spark, source_dir), resolve_root(spark, source_dir, root))
     return _published_rows(spark, "layer string, table_name string, published boolean, row_count bigint", rows)

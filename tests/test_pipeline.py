@@ -92,3 +92,17 @@ def test_duplicate_prescription_key_blocks_only_its_tables(spark, root):
     assert not outcomes["dim_receipts"].published
     assert outcomes["fct_accounting_documents"].published
     assert outcomes["fct_accounting_documents"].row_count == 0
+
+
+def test_dashboard_reports_match_the_reports_on_sources(spark, sf001, root):
+    import datetime as dt
+
+    from clinicflow.plans import dashboard, jobs
+
+    as_of = dt.date(2026, 6, 15)
+    got = {r.report_name: r.row_count for r in dashboard.publish_dashboard_reports(spark, sf001, root, as_of).collect()}
+    assert len(got) == 12
+    assert got["monthly_payer_mix"] == jobs.monthly_payer_mix(spark, sf001).count()
+    published = read_table(spark, root, "reports", "kpi_new_receipts").collect()
+    direct = jobs.kpi_new_receipts(spark, sf001, as_of).collect()
+    assert [tuple(r) for r in published] == [tuple(r) for r in direct]
