@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions import as_of_date, serial_before, serial_on_or_after
 from clinicflow.plans import audits, billing, patients, quality, reports
-from clinicflow.plans.marts import fct_accounting_documents
 from clinicflow.sources.practice import PracticeData
 
 
@@ -282,12 +281,6 @@ def monthly_new_receipts_by_payer(spark: SparkSession, source_dir: str) -> DataF
     return billing.monthly_new_receipts_by_payer(PracticeData(spark, source_dir).staged("stg_receipts"))
 
 
-def accounting_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The accounting fact (invoices with their lines), unordered and not stored."""
-    data = PracticeData(spark, source_dir)
-    return fct_accounting_documents(data.staged("stg_invoices"), data.staged("stg_invoice_line_items"))
-
-
 # ---------------------------------------------------------------- audits
 
 

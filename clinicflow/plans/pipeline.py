@@ -68,8 +68,9 @@ def extract_to_raw(sources: Mapping[str, DataFrame], raw_name: str, root: str) -
 
 
 def _extract_job(spark: SparkSession, source_dir: str, raw_name: str, root: str | None) -> DataFrame:
-    data = PracticeData(spark, source_dir)
-    published = extract_to_raw({RAW_SOURCES[raw_name]: data.source(RAW_SOURCES[raw_name])}, raw_name, resolve_root(spark, source_dir, root))
+    source = RAW_SOURCES[raw_name]
+    sources = {source: PracticeData(spark, source_dir).source(source)}
+    published = extract_to_raw(sources, raw_name, resolve_root(spark, source_dir, root))
     return spark.read.parquet(published.path)
 
 
