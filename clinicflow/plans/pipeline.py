@@ -236,9 +236,27 @@ def refresh_marts(spark: SparkSession, source_dir: str, root: str | None = None)
 # ---------------------------------------------------------------- serving
 
 
+def _clustered_for_serving(name: str, df: DataFrame) -> DataFrame:
+    """Lay out a serving copy for the dashboard's queries.
+
+    The appointment fact's copy is range-partitioned by appointment date
+    (the appointment id ends the key, so a busy day still splits) and sorted
+    by date inside each file: the date-window reports then skip whole row
+    groups by their min/max statistics. The rows are the core table's rows.
+    """
+    if name == "fct_receipts_to_appointments":
+        return df.repartitionByRange("appointment_date", "appointment_id").sortWithinPartitions(
+            "appointment_date", "appointment_id"
+        )
+    return df
+
+
 def export_serving_from(root: str, spark: SparkSession) -> list[Published]:
     """Copy the published appointment fact and prescription summary to the serving layer."""
-    return [replace_table(read_table(spark, root, "core", name), root, "serving", name) for name in SERVING_TABLES]
+    return [
+        replace_table(_clustered_for_serving(name, read_table(spark, root, "core", name)), root, "serving", name)
+        for name in SERVING_TABLES
+    ]
 
 
 def export_serving(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

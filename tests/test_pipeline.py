@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from clinicflow.plans import pipeline
 from clinicflow.sources.store import read_table, replace_table, table_path
 
+from compare import assert_same_rows
+
 
 @pytest.fixture()
 def root(scratch):
@@ -73,7 +75,9 @@ def test_hourly_refresh_twice_gives_the_same_tables(spark, sf001, root):
     assert first == second
     assert {r[1] for r in first} == set(pipeline.RAW_TABLES) | set(pipeline.CORE_TABLES)
     for name in pipeline.SERVING_TABLES:
-        assert read_table(spark, root, "serving", name).count() == read_table(spark, root, "core", name).count()
+        serving = [tuple(r) for r in read_table(spark, root, "serving", name).collect()]
+        core = [tuple(r) for r in read_table(spark, root, "core", name).collect()]
+        assert_same_rows(serving, core)
 
 
 def test_duplicate_prescription_key_blocks_only_its_tables(spark, root):
