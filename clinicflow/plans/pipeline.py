@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,20 +101,33 @@ def extract_invoice_line_items(spark: SparkSession, source_dir: str, root: str |
     return _extract_job(spark, source_dir, "raw_invoice_line_items", root)
 
 
-def load_raw_layer_from(sources: Mapping[str, DataFrame], root: str) -> list[Published]:
-    """Publish all five raw tables. Each is its own write and swap: a failing
-    extract leaves the others published and its own previous version in place;
-    the failure is raised after the other extracts have finished."""
-    published, failures = [], []
-    for raw_name in RAW_TABLES:
-        try:
-            published.append(extract_to_raw(sources, raw_name, root))
-        except Exception as exc:  # collected and re-raised below
-            failures.append((raw_name, exc))
+def _run_concurrently(tasks: Mapping[str, Callable[[], Published]]) -> dict[str, Published]:
+    """Run independent publishing jobs as concurrent Spark jobs (one driver thread each).
+
+    Every task is its own write and swap, so one failure leaves the others
+    published; failures are raised together once all tasks have finished.
+    """
+    results, failures = {}, []
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:  # collected and re-raised below
+                failures.append((name, exc))
     if failures:
         names = ", ".join(name for name, _ in failures)
-        raise RuntimeError(f"raw extract failed for {names}") from failures[0][1]
-    return published
+        raise RuntimeError(f"publishing failed for {names}") from failures[0][1]
+    return results
+
+
+def load_raw_layer_from(sources: Mapping[str, DataFrame], root: str) -> list[Published]:
+    """Publish all five raw tables, as concurrent jobs. A failing extract leaves the
+    others published and its own previous version in place; the failure is raised
+    after the other extracts have finished."""
+    tasks = {name: partial(extract_to_raw, sources, name, root) for name in RAW_TABLES}
+    results = _run_concurrently(tasks)
+    return [results[name] for name in RAW_TABLES]
 
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -209,17 +224,16 @@ def refresh_marts_from(raw: Mapping[str, DataFrame], root: str) -> list[CoreOutc
     published_report = replace_table(quality.quality_report(staged), root, "staging", "quality_report")
     report = next(iter(staged.values())).sparkSession.read.parquet(published_report.path)
     failing = {r["table_name"] for r in report.where(F.col("status") == "error").select("table_name").collect()}
-    outcomes = []
-    for name in CORE_TABLES:
-        blocked = any(table in failing for table in CORE_INPUTS[name])
-        if name == "dim_receipts" and not any(o.published for o in outcomes if o.table_name == "fct_receipts_to_appointments"):
-            blocked = True
-        if blocked:
-            outcomes.append(CoreOutcome(name, False, None))
-            continue
-        published = publish_core_table(staged, name, root)
-        outcomes.append(CoreOutcome(name, True, published.row_count))
-    return outcomes
+    passing = [name for name in CORE_TABLES if not any(table in failing for table in CORE_INPUTS[name])]
+    # the two facts are independent jobs; the summary is aggregated from the published fact
+    facts = [name for name in passing if name != "dim_receipts"]
+    published = _run_concurrently({name: partial(publish_core_table, staged, name, root) for name in facts})
+    if "dim_receipts" in passing and "fct_receipts_to_appointments" in published:
+        published["dim_receipts"] = publish_core_table(staged, "dim_receipts", root)
+    return [
+        CoreOutcome(name, True, published[name].row_count) if name in published else CoreOutcome(name, False, None)
+        for name in CORE_TABLES
+    ]
 
 
 _CORE_SCHEMA = "table_name string, published boolean, row_count bigint"
@@ -253,10 +267,12 @@ def _clustered_for_serving(name: str, df: DataFrame) -> DataFrame:
 
 def export_serving_from(root: str, spark: SparkSession) -> list[Published]:
     """Copy the published appointment fact and prescription summary to the serving layer."""
-    return [
-        replace_table(_clustered_for_serving(name, read_table(spark, root, "core", name)), root, "serving", name)
+    tasks = {
+        name: partial(replace_table, _clustered_for_serving(name, read_table(spark, root, "core", name)), root, "serving", name)
         for name in SERVING_TABLES
-    ]
+    }
+    results = _run_concurrently(tasks)
+    return [results[name] for name in SERVING_TABLES]
 
 
 def export_serving(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
