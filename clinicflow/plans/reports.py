@@ -29,6 +29,7 @@ from clinicflow.operators import (
     cancelled,
     distinct_count_with_total,
     group_mean,
+    header_rollup,
     in_calendar_year,
     not_cancelled,
     on_or_after,
@@ -36,6 +37,8 @@ from clinicflow.operators import (
     order_treatment_history,
     period_over_period,
     period_rollup,
+    pooled_ratio,
+    rank_categories,
     share_of_total,
     through_day_of_month,
     uninvoiced,
@@ -139,7 +142,8 @@ def monthly_gross_value_by_employee(fact: DataFrame) -> DataFrame:
 def average_gross_value_by_employee(fact: DataFrame, since: dt.date = DEFAULT_AVERAGE_SINCE) -> DataFrame:
     """Average gross value of a held appointment per employee since ``since``."""
     held = on_or_after(not_cancelled(fact), "appointment_date", since)
-    return group_mean(held, ["appointment_employee_short"], "appointment_gross_value", "average_appointment_gross_value")
+    averages = group_mean(held, ["appointment_employee_short"], "appointment_gross_value", "average_appointment_gross_value")
+    return rank_categories(averages, "average_appointment_gross_value", "appointment_employee_short")
 
 
 def monthly_payer_mix(fact: DataFrame) -> DataFrame:
@@ -157,23 +161,28 @@ def treatment_cadence_by_employee(dim: DataFrame) -> DataFrame:
     per prescription), so long treatments weigh more than short ones. A
     prescription without dated appointments subtracts one gap.
     """
-    pooled = dim.groupBy("appointment_employee_short").agg(
-        F.sum("days_between_first_and_last_appointment").alias("span"),
-        F.sum(F.col("appointment_count") - F.lit(1)).alias("gaps"),
-    )
-    return pooled.select(
-        "appointment_employee_short",
-        to_days_average(exact_ratio(F.col("span"), F.col("gaps"))).alias("average_days_between_appointments"),
+    pooled = pooled_ratio(
+        dim,
+        ["appointment_employee_short"],
+        F.col("days_between_first_and_last_appointment"),
+        F.col("appointment_count") - F.lit(1),
+        "average_days_between_appointments",
+        ratio=lambda span, gaps: to_days_average(exact_ratio(span, gaps)),
     )
+    return rank_categories(pooled, "average_days_between_appointments", "appointment_employee_short")
 
 
 def unbilled_receipts(fact: DataFrame) -> DataFrame:
     """Prescriptions not yet invoiced, most complete first (cancelled appointments included)."""
     open_rows = with_employee(uninvoiced(fact), "receipt_employee_short")
-    rolled = open_rows.groupBy("receipt_id", "receipt_employee_short").agg(
-        F.max("appointment_date").alias("last_appointment_date"),
-        F.max("number_of_treatments").alias("treatments_on_receipt"),
-        F.max("number_of_appointments").alias("appointments_on_receipt"),
+    rolled = header_rollup(
+        open_rows,
+        ["receipt_id", "receipt_employee_short"],
+        {
+            "last_appointment_date": "appointment_date",
+            "treatments_on_receipt": "number_of_treatments",
+            "appointments_on_receipt": "number_of_appointments",
+        },
     )
     return order_by_completion(rolled, "appointments_on_receipt", "treatments_on_receipt", tie_break="receipt_id")
 

@@ -16,12 +16,15 @@ from clinicflow.functions.privacy import (
     pseudonymize,
     pseudonymize_number,
     pseudonymize_when,
+    suppress_columns,
 )
 from clinicflow.sources.schemas import RAW_SCHEMAS
 from clinicflow.sources.tables import conform_schema
 
 # Staff columns that hold a password or bank data; never extracted.
 EMPLOYEE_SECRET_COLUMNS = ("Passwort", "Kontonummer", "Kreditinstitut", "BLZ")
+# Invoice-line columns never extracted: the patient's insurance number.
+INVOICE_LINE_SUPPRESSED_COLUMNS = ("PAT_Versichertennummer",)
 
 
 def _masked(src: DataFrame, raw_name: str, replacements: dict) -> DataFrame:
@@ -38,7 +41,7 @@ def extract_appointments(src: DataFrame, encoding: str | None = None) -> DataFra
 
 def extract_employees(src: DataFrame) -> DataFrame:
     """Staff: everything but the password and bank columns, unmasked."""
-    return _masked(src, "raw_employees", {})
+    return _masked(suppress_columns(src, EMPLOYEE_SECRET_COLUMNS), "raw_employees", {})
 
 
 def extract_receipts(src: DataFrame, encoding: str | None = None) -> DataFrame:
@@ -74,7 +77,7 @@ def extract_invoices(src: DataFrame, encoding: str | None = None) -> DataFrame:
 def extract_invoice_line_items(src: DataFrame, encoding: str | None = None) -> DataFrame:
     """Invoice lines: hash the patient name, keep only the birth year, drop the insurance number."""
     return _masked(
-        src,
+        suppress_columns(src, INVOICE_LINE_SUPPRESSED_COLUMNS),
         "raw_invoice_line_items",
         {
             "PAT_Name": pseudonymize("PAT_Name", encoding=encoding),
