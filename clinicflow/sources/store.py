@@ -44,7 +44,7 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-class _FileSystem:
+class FileSystem:
     """Directory operations on the table root through Hadoop's FileSystem API."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -116,7 +116,7 @@ def replace_table(
     out.write.mode("overwrite").parquet(incoming)
     row_count = spark.read.parquet(incoming).count()
 
-    fs = _FileSystem(spark, final)
+    fs = FileSystem(spark, final)
     moved_aside = False
     if fs.exists(final):
         fs.mkdirs(table_path(root, layer, "_replaced"))
@@ -142,7 +142,7 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
 
 def table_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
     path = table_path(root, layer, name)
-    return _FileSystem(spark, path).exists(path)
+    return FileSystem(spark, path).exists(path)
 
 
 def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "table") -> DataFrame:
