@@ -13,7 +13,7 @@ import argparse
 import datetime as dt
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.plans import dashboard, jobs, pipeline
 from clinicflow.streaming import appointments as streaming
@@ -23,16 +23,22 @@ def available_jobs() -> dict:
     out = {}
     for module in (jobs, pipeline, dashboard, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"]:
+            signature = inspect.signature(fn)
+            returns_rows = signature.return_annotation in ("DataFrame", DataFrame)
+            params = list(signature.parameters)
+            if fn.__module__ == module.__name__ and returns_rows and params[:2] == ["spark", "source_dir"]:
                 out[name] = fn
     return out
 
 
 def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
-    parser = argparse.ArgumentParser(prog="clinicflow", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(registry))
+    parser = argparse.ArgumentParser(
+        prog="clinicflow",
+        description=__doc__.split("\n\n")[0],
+        epilog="jobs: " + ", ".join(sorted(registry)),
+    )
+    parser.add_argument("job", choices=sorted(registry), metavar="JOB", help="the job to run (listed below)")
     parser.add_argument("source_dir", help="folder with one Parquet table per source table")
     parser.add_argument("--root", help="table root for publishing jobs (default: inside the warehouse directory)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date (default: today)")
