@@ -110,3 +110,28 @@ def test_dashboard_reports_match_the_reports_on_sources(spark, sf001, root):
     published = read_table(spark, root, "reports", "kpi_new_receipts").collect()
     direct = jobs.kpi_new_receipts(spark, sf001, as_of).collect()
     assert [tuple(r) for r in published] == [tuple(r) for r in direct]
+
+
+def test_materialize_as_view_and_table(spark, root):
+    from clinicflow.sources.store import materialize
+
+    df = spark.range(4).selectExpr("id", "id * 2 AS twice")
+    view = materialize(df, root, "staging", "doubled_view", kind="view")
+    assert spark.table("doubled_view").count() == 4 and view.columns == ["id", "twice"]
+    table = materialize(df, root, "core", "doubled", kind="table")
+    assert sorted(r.twice for r in table.collect()) == [0, 2, 4, 6]
+    assert spark.table("core.doubled").count() == 4
+    with pytest.raises(ValueError):
+        materialize(df, root, "core", "doubled", kind="incremental")
+
+
+def test_conform_schema_orders_and_casts(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from clinicflow.sources.tables import conform_schema
+
+    df = spark.createDataFrame([("7", 1)], "b string, a int")
+    schema = StructType([StructField("a", LongType()), StructField("b", StringType())])
+    out = conform_schema(df, schema)
+    assert out.schema.simpleString() == "struct<a:bigint,b:string>"
+    assert out.collect()[0] == (1, "7")
