@@ -26,7 +26,8 @@ def available_jobs() -> dict:
             signature = inspect.signature(fn)
             returns_rows = signature.return_annotation in ("DataFrame", DataFrame)
             params = list(signature.parameters)
-            if fn.__module__ == module.__name__ and returns_rows and params[:2] == ["spark", "source_dir"]:
+            public = fn.__module__ == module.__name__ and not name.startswith("_")
+            if public and returns_rows and params[:2] == ["spark", "source_dir"]:
                 out[name] = fn
     return out
 
