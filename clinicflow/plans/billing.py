@@ -116,7 +116,10 @@ def days_to_payment_by_recipient_type(invoices: DataFrame) -> DataFrame:
     paid = invoices.where(F.col("receipt_date").isNotNull() & (F.col("total_gross") > 0))
     return paid.groupBy("invoice_recipient_type", F.year("invoice_date").alias("invoice_year")).agg(
         F.count(F.lit(1)).alias("paid_invoices"),
-        F.avg(days_between("invoice_date", "receipt_date").cast("double")).alias("average_days_to_payment"),
+        # exact integer sum, one division: the same double on every engine
+        safe_ratio(F.sum(days_between("invoice_date", "receipt_date").cast("bigint")), F.count(F.lit(1))).alias(
+            "average_days_to_payment"
+        ),
     )
 
 
