@@ -21,7 +21,7 @@ from clinicflow.plans.pipeline import (
     refresh_marts_from,
     resolve_root,
 )
-from clinicflow.sources.practice import PracticeData
+from clinicflow.plans.practice import PracticeData
 from clinicflow.sources.store import Published, read_table, replace_table, table_exists
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions import as_of_date, serial_before, serial_on_or_after
 from clinicflow.plans import audits, billing, patients, quality, reports
-from clinicflow.sources.practice import PracticeData
+from clinicflow.plans.practice import PracticeData
 
 
 

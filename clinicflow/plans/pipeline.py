@@ -29,7 +29,7 @@ from clinicflow.plans import quality
 from clinicflow.plans.marts import dim_receipts, fct_accounting_documents, fct_receipts_to_appointments
 from clinicflow.plans.staging import STAGING_MODELS
 from clinicflow.sources.extract import EXTRACTS
-from clinicflow.sources.practice import PracticeData
+from clinicflow.plans.practice import PracticeData
 from clinicflow.sources.schemas import RAW_SOURCES
 from clinicflow.sources.store import Published, lake_root, read_table, replace_table, table_exists
 

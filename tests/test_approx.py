@@ -7,7 +7,7 @@ import math
 import pandas as pd
 
 from clinicflow.plans import jobs, reports
-from clinicflow.sources.practice import PracticeData
+from clinicflow.plans.practice import PracticeData
 
 
 def test_approx_distinct_patients_within_five_percent(spark, sf01):

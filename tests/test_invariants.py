@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow.plans import jobs
-from clinicflow.sources.practice import PracticeData
+from clinicflow.plans.practice import PracticeData
 
 
 def total(df, col):
