@@ -135,3 +135,19 @@ def test_conform_schema_orders_and_casts(spark):
     out = conform_schema(df, schema)
     assert out.schema.simpleString() == "struct<a:bigint,b:string>"
     assert out.collect()[0] == (1, "7")
+
+
+def test_failed_extract_leaves_other_raw_tables_published(spark, sf001, root):
+    from clinicflow.plans.practice import PracticeData
+
+    data = PracticeData(spark, sf001)
+    sources = {name: data.source(name) for name in pipeline.RAW_SOURCES.values()}
+    pipeline.load_raw_layer_from(sources, root)
+    before = read_table(spark, root, "raw", "raw_invoices").count()
+    broken = dict(sources)
+    broken["src_invoices"] = sources["src_invoices"].withColumn("Betrag", F.raise_error(F.lit("source read failed")))
+    with pytest.raises(RuntimeError, match="raw_invoices"):
+        pipeline.load_raw_layer_from(broken, root)
+    assert read_table(spark, root, "raw", "raw_invoices").count() == before
+    for name in pipeline.RAW_TABLES:
+        assert read_table(spark, root, "raw", name).count() > 0
