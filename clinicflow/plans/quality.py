@@ -74,25 +74,32 @@ def _column_failures(df: DataFrame, col: str) -> DataFrame:
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = tuple(STAGING_CHECKS)) -> DataFrame:
-    """One row per check: failures and status. Only this small report is ever collected."""
+    """One row per check: failures and status. Only this small report is ever collected.
+
+    Each checked column is aggregated once; its unique and not_null counts are
+    then unpivoted into one row per check.
+    """
     columns: dict[tuple[str, str], list[Check]] = {}
     for check in checks:
         columns.setdefault((check.table_name, check.column_name), []).append(check)
     parts = []
     for (table, col), col_checks in columns.items():
         failures = _column_failures(tables[table].select(col), col)
-        for check in col_checks:
-            n = F.col(check.check_name)
-            parts.append(
-                failures.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(col).alias("column_name"),
+        rows = F.array(
+            *[
+                F.struct(
                     F.lit(check.check_name).alias("check_name"),
                     F.lit(check.severity).alias("severity"),
-                    n.alias("failures"),
-                    grade(n, check).alias("status"),
+                    F.col(check.check_name).alias("failures"),
+                    grade(F.col(check.check_name), check).alias("status"),
                 )
-            )
+                for check in col_checks
+            ]
+        )
+        parts.append(
+            failures.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.explode(rows).alias("c"))
+            .select("table_name", "column_name", "c.check_name", "c.severity", "c.failures", "c.status")
+        )
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
