@@ -168,3 +168,34 @@ def unmapped_payer_codes(receipts: DataFrame) -> DataFrame:
         F.min("receipt_date").alias("first_receipt_date"),
         F.max("receipt_date").alias("last_receipt_date"),
     )
+
+
+def employee_activity(employees: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per staff code: staff rows, active staff, and held appointments with their first and last date.
+
+    Appointments are aggregated per code before the join, so the join sees
+    one row per code on each side. Codes compare exactly; a code whose staff
+    have all left but still has recent appointments points to a booking
+    under the wrong code.
+    """
+    staff = employees.groupBy("employee_short").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count(F.when(~F.col("employee_dismissed") | F.col("employee_dismissed").isNull(), 1)).alias(
+            "active_employees"
+        ),
+    )
+    held = fact.where(~F.col("is_cancelled") & F.col("appointment_employee_short").isNotNull())
+    activity = held.groupBy(F.col("appointment_employee_short").alias("employee_short")).agg(
+        F.count(F.lit(1)).alias("held_appointments"),
+        F.min("appointment_date").alias("first_appointment_date"),
+        F.max("appointment_date").alias("last_appointment_date"),
+    )
+    joined = staff.join(activity, "employee_short", "left")
+    return joined.select(
+        "employee_short",
+        "employees",
+        "active_employees",
+        F.coalesce(F.col("held_appointments"), F.lit(0)).alias("held_appointments"),
+        "first_appointment_date",
+        "last_appointment_date",
+    )

@@ -347,6 +347,12 @@ def unmapped_payer_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unmapped_payer_codes(PracticeData(spark, source_dir).staged("stg_receipts"))
 
 
+def employee_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staff code, held appointments and their date range beside active and dismissed staff."""
+    data = PracticeData(spark, source_dir)
+    return audits.employee_activity(data.staged("stg_employees"), data.receipts_to_appointments)
+
+
 # ---------------------------------------------------------------- privacy
 
 
