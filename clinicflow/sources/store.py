@@ -32,14 +32,6 @@ def lake_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
-    """Shared folder for checkpoints: ``spark.checkpoint.dir`` if set, else under the table root."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    return f"{root or lake_root(spark)}/_checkpoints"
-
-
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
