@@ -176,3 +176,21 @@ def monthly_new_receipts_by_payer(receipts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_receipts"),
         F.sum(F.col("number_of_treatments").cast("bigint")).alias("treatments_prescribed"),
     )
+
+
+def invoice_lifecycle(invoices: DataFrame) -> DataFrame:
+    """Per invoice month and recipient type: invoices, days to due date, payments and reminders.
+
+    Reversals are left out; they are bookkeeping, not bills. Averages are one
+    division of an exact integer sum, so they are the same on every engine.
+    """
+    bills = invoices.where(F.col("cancellation_invoice_number").isNull())
+    to_due = days_between("invoice_date", "due_date").cast("bigint")
+    to_payment = days_between("invoice_date", "receipt_date").cast("bigint")
+    return bills.groupBy(period_start("invoice_date").alias("invoice_month"), "invoice_recipient_type").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        safe_ratio(F.sum(to_due), F.count(to_due)).alias("average_days_to_due"),
+        F.count(F.col("receipt_date")).alias("paid_invoices"),
+        safe_ratio(F.sum(to_payment), F.count(to_payment)).alias("average_days_to_payment"),
+        F.count(F.col("first_dunning_date")).alias("reminded_invoices"),
+    )

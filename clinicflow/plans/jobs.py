@@ -261,6 +261,11 @@ def deduction_rate_by_insurer(spark: SparkSession, source_dir: str) -> DataFrame
     return billing.deduction_rate_by_insurer(PracticeData(spark, source_dir).staged("stg_invoices"))
 
 
+def invoice_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per invoice month and recipient type, days to due date and payment, and reminders."""
+    return billing.invoice_lifecycle(PracticeData(spark, source_dir).staged("stg_invoices"))
+
+
 def billed_amount_per_receipt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed gross and net per prescription, flat fee once."""
     return billing.billed_amount_per_receipt(PracticeData(spark, source_dir).staged("stg_invoice_line_items"))
