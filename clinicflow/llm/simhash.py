@@ -97,8 +97,9 @@ def near_duplicate_groups(
     rooted = distinct.join(roots.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("b", "fingerprint").alias("root")
     )
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
+    # Saved results can be joined in pieces, however many rows share a root or a fingerprint.
+    named = saved(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    groups = saved(rooted.join(named, "root").select("fingerprint", "component_id", F.col("root").alias("group")))
     return marked.join(groups, "fingerprint").select("doc_id", *carried, "fingerprint", "component_id", "group")
 
 
