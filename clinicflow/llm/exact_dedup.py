@@ -53,7 +53,8 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     recipe = F.flatten(F.transform("chunks", lambda chunk: _identifier(chunk, seed)))
     recipes = saved(cut.select("key", "doc_id", recipe.alias("recipe"), F.sha2("text", 256).alias("text_sha256")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    groups = recipes.groupBy("recipe").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    # Saved, so that Spark can split the join at a text with very many copies.
+    groups = saved(recipes.groupBy("recipe").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size")))
     return recipes.join(groups, "recipe").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
