@@ -4,7 +4,7 @@
     python -m clinicflow.cli monthly_payer_mix /data/practice --output /reports/payer_mix
 
 Runs one job on a source snapshot. A report's rows are written as Parquet to
-``--output`` (replacing an earlier copy) or, without it, a sample is shown.
+``--output`` (replacing an earlier copy); ``--preview N`` shows the first N instead.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", help="table root for publishing jobs (default: inside the warehouse directory)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date (default: today)")
     parser.add_argument("--since", type=dt.date.fromisoformat, help="start date for averages")
-    parser.add_argument("--output", help="write the job's rows here as Parquet")
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="write the job's rows here as Parquet")
+    target.add_argument("--preview", type=int, metavar="N", help="only show the first N rows")
     args = parser.parse_args(argv)
 
     fn = registry[args.job]
@@ -58,7 +60,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        print(f"Preview of at most {args.preview} rows:")
+        result.show(args.preview, truncate=False)
 
 
 if __name__ == "__main__":

@@ -94,8 +94,9 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 def growth_rate(current: Column | str, previous: Column | str) -> Column:
     """Ratio of two periods rounded to two places, then minus 1.
 
-    The ratio is scaled by 100 and rounded half away from zero to a whole
-    number, which gives the same result as rounding the binary double to two
-    places (0.575 becomes 0.57).
+    The current value is multiplied by 100 before the division, so that a
+    ratio of exactly half a hundredth is rounded away from zero (23 against
+    40 gives 57.5, hence 0.58).
     """
-    return F.round(safe_ratio(current, previous) * F.lit(100.0)) / F.lit(100.0) - F.lit(1.0)
+    hundredfold = _col(current).cast("double") * F.lit(100.0)
+    return F.round(safe_ratio(hundredfold, previous)) / F.lit(100.0) - F.lit(1.0)

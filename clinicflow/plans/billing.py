@@ -100,10 +100,11 @@ def open_receivables_aging(invoices: DataFrame, as_of: dt.date | None = None) ->
         & (F.col("total_gross") > 0)
         & F.col("cancellation_invoice_number").isNull()
     ).join(reversed_numbers, "invoice_number", "left_anti")
+    nothing = F.lit(0).cast("decimal(10,4)")  # as the amounts, so the sum gets no wider type
     open_amount = (
-        F.coalesce(F.col("total_gross"), F.lit(0))
-        - F.coalesce(F.col("partial_payment"), F.lit(0))
-        - F.coalesce(F.col("deduction"), F.lit(0))
+        F.coalesce(F.col("total_gross"), nothing)
+        - F.coalesce(F.col("partial_payment"), nothing)
+        - F.coalesce(F.col("deduction"), nothing)
     )
     days = days_between(F.col("due_date"), as_of_col)
     return open_invoices.groupBy("invoice_recipient_type", _aging_bucket(days).alias("bucket")).agg(

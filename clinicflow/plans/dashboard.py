@@ -4,7 +4,7 @@ A dashboard reads small, precomputed result tables instead of scanning the
 appointment fact on every page view. This job computes the twelve dashboard
 reports from the published serving copies of the appointment fact and the
 prescription summary, then publishes each as ``reports/<name>`` with the
-same write-then-swap protocol as every other table.
+same versions as every other table.
 """
 
 from __future__ import annotations

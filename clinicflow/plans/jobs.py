@@ -62,11 +62,6 @@ def stage_invoice_line_items(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eleven key checks on the staged tables, graded pass, warn or error."""
-    return quality.quality_report(PracticeData(spark, source_dir).staged_tables())
-
-
 def duplicate_key_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every key value that breaks a uniqueness check, with its number of rows."""
     return quality.duplicate_key_values(PracticeData(spark, source_dir).staged_tables())

@@ -1,9 +1,8 @@
 """Publishing jobs: extract to the raw layer, build and audit the core layer,
 export serving copies, and the hourly end-to-end refresh.
 
-Every table is published with the write-then-swap protocol of
-``clinicflow.sources.store``: a stopped run leaves at most an unpublished
-``_incoming`` folder, which the next run overwrites.
+Every table is published as a new version (``clinicflow.sources.store``), so
+running readers keep theirs and a stopped run changes nothing.
 
 Tables go under a table root. By default that is a folder inside the
 session's warehouse directory named after the source snapshot, so two
@@ -104,7 +103,7 @@ def extract_invoice_line_items(spark: SparkSession, source_dir: str, root: str |
 def _run_concurrently(tasks: Mapping[str, Callable[[], Published]]) -> dict[str, Published]:
     """Run independent publishing jobs as concurrent Spark jobs (one driver thread each).
 
-    Every task is its own write and swap, so one failure leaves the others
+    Every task publishes its own table, so one failure leaves the others
     published; failures are raised together once all tasks have finished.
     """
     results, failures = {}, []
@@ -247,6 +246,12 @@ def refresh_marts(spark: SparkSession, source_dir: str, root: str | None = None)
     return _published_rows(spark, _CORE_SCHEMA, [(o.table_name, o.published, o.row_count) for o in outcomes])
 
 
+def quality_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The eleven key checks on the staged tables, graded pass, warn or error; published beside the staged layer."""
+    report = quality.quality_report(PracticeData(spark, source_dir).staged_tables())
+    return spark.read.parquet(replace_table(report, resolve_root(spark, source_dir, root), "staging", "quality_report").path)
+
+
 # ---------------------------------------------------------------- serving
 
 

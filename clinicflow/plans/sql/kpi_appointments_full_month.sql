@@ -10,5 +10,5 @@
     FROM kept
 )
 SELECT cur AS number_of_appointments_current_month,
-       ROUND(CAST(cur AS DOUBLE) / NULLIF(CAST(prev AS DOUBLE), 0) * 100) / 100 - 1 AS compared_to_previous_month
+       ROUND(CAST(cur AS DOUBLE) * 100 / NULLIF(CAST(prev AS DOUBLE), 0)) / 100 - 1 AS compared_to_previous_month
 FROM counted

@@ -11,5 +11,5 @@
     FROM kept
 )
 SELECT CAST(cur AS DECIMAL(20, 4)) AS gross_value_current_month,
-       ROUND(CAST(cur AS DOUBLE) / NULLIF(CAST(prev AS DOUBLE), 0) * 100) / 100 - 1 AS compared_to_previous_month
+       ROUND(CAST(cur AS DOUBLE) * 100 / NULLIF(CAST(prev AS DOUBLE), 0)) / 100 - 1 AS compared_to_previous_month
 FROM summed

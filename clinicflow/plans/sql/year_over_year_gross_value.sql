@@ -8,6 +8,6 @@
 SELECT m.appointment_month,
        CAST(m.gross_value AS DECIMAL(20, 4)) AS gross_value,
        CAST(p.gross_value AS DECIMAL(20, 4)) AS previous_year_gross_value,
-       ROUND(CAST(m.gross_value AS DOUBLE) / NULLIF(CAST(p.gross_value AS DOUBLE), 0) * 100) / 100 - 1 AS growth
+       ROUND(CAST(m.gross_value AS DOUBLE) * 100 / NULLIF(CAST(p.gross_value AS DOUBLE), 0)) / 100 - 1 AS growth
 FROM monthly m
 LEFT JOIN monthly p ON p.appointment_month = CAST(m.appointment_month - INTERVAL 12 MONTH AS DATE)

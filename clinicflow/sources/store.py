@@ -1,20 +1,19 @@
-"""Table storage: layered Parquet tables with a safe full-refresh swap.
-
-Tables live at ``<root>/<layer>/<name>`` and are registered in the session
-catalog as ``<layer>.<name>``. The root is an argument; by default it is the
-session's warehouse directory, which on a cluster is shared storage.
-
-A full refresh never exposes a half-written table:
-
-1. the new rows are written to ``<root>/<layer>/_incoming/<name>`` with
-   overwrite, so a folder left there by a stopped run is replaced, never
-   published;
-2. only after that write has completed, the current table folder is renamed
-   aside and the new folder is renamed into place;
-3. the folder renamed aside by this run is then removed.
-
-Until step 2 the previous table stays readable. The two renames are not one
-atomic step, so a single writer per table is assumed.
+"""Table storage: layered Parquet tables published as immutable versions.
+
+A table lives at ``<root>/<layer>/<name>``. Each refresh writes a folder of its
+own there, an ordinary Parquet folder that never changes again, and then
+publishes it by creating the next numbered file in ``_published``, which holds
+the folder's name. Readers look up the newest such file once and keep reading
+that version, whatever is published meanwhile.
+
+A run that stops at any step leaves the previous version in place, and of two
+runs that refresh a table at once, each publishes a complete version. Older
+versions are never deleted here; remove them by a lifecycle rule of the storage
+once no reader can still be using them. The newest version is also registered
+in the session catalog as ``<layer>.<name>``.
+
+The root is an argument; by default it is the session's warehouse directory,
+which on a cluster must be shared storage.
 """
 
 from __future__ import annotations
@@ -28,11 +27,15 @@ LAYERS = ("raw", "staging", "core", "serving")
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Default table root: the session's warehouse directory."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Default table root: the session's warehouse directory, which a cluster must share."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{root} is a folder on one machine; pass a table root on shared storage")
+    return root
 
 
 def table_path(root: str, layer: str, name: str) -> str:
+    """The folder that holds a table's versions."""
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
@@ -48,16 +51,24 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._Path(path))
+    def names(self, path: str) -> list[str]:
+        """Names in a folder; none if it does not exist."""
+        return [f.getPath().getName() for f in self._fs.listStatus(self._Path(path))] if self.exists(path) else []
 
-    def rename(self, src: str, dst: str) -> None:
-        if not self._fs.rename(self._Path(src), self._Path(dst)):
-            raise OSError(f"could not rename {src} to {dst}")
+    def read(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this run created (never a caller-supplied path)."""
-        self._fs.delete(self._Path(path), True)
+    def create(self, path: str, text: str) -> None:
+        """Write a small new file; fails if the path exists already."""
+        stream = self._fs.create(self._Path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
 
 
 @dataclass(frozen=True)
@@ -86,6 +97,29 @@ def register_table(spark: SparkSession, layer: str, name: str, path: str) -> Non
         spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
 
+def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
+    """The newest published version's folder, or None if the table was never published."""
+    home = table_path(root, layer, name)
+    files = FileSystem(spark, home)
+    for number in sorted(files.names(f"{home}/_published"), reverse=True):
+        if version := files.read(f"{home}/_published/{number}"):  # empty if its writer stopped half-way
+            return f"{home}/{version}"
+    return None
+
+
+def _publish(spark: SparkSession, home: str, version: str) -> None:
+    """Make ``version`` the newest one; if another run takes the number first, take the next."""
+    files = FileSystem(spark, home)
+    while True:
+        number = max(map(int, files.names(f"{home}/_published")), default=0) + 1
+        path = f"{home}/_published/{number:012d}"
+        try:
+            return files.create(path, version)
+        except Exception:
+            if not files.exists(path):
+                raise
+
+
 def replace_table(
     df: DataFrame,
     root: str,
@@ -94,47 +128,33 @@ def replace_table(
     sort_within_partitions: list | None = None,
     register: bool = True,
 ) -> Published:
-    """Write ``df`` as the new full contents of ``layer.name`` (write, then swap).
+    """Write ``df`` as a new version of ``layer.name``, then publish it.
 
     ``sort_within_partitions`` stores rows ordered inside each file (cheap,
     no global sort), which helps later range filters skip row groups.
     """
     spark = df.sparkSession
-    final = table_path(root, layer, name)
-    incoming = table_path(root, layer, f"_incoming/{name}")
-    aside = table_path(root, layer, f"_replaced/{name}-{uuid.uuid4().hex}")
-
+    home, version = table_path(root, layer, name), f"version-{uuid.uuid4().hex}"
+    path = f"{home}/{version}"
     out = df.sortWithinPartitions(*sort_within_partitions) if sort_within_partitions else df
-    out.write.mode("overwrite").parquet(incoming)
-    row_count = spark.read.parquet(incoming).count()
-
-    fs = FileSystem(spark, final)
-    moved_aside = False
-    if fs.exists(final):
-        fs.mkdirs(table_path(root, layer, "_replaced"))
-        fs.rename(final, aside)
-        moved_aside = True
-    try:
-        fs.rename(incoming, final)
-    except Exception:
-        if moved_aside:
-            fs.rename(aside, final)
-        raise
-    if moved_aside:
-        fs.delete_own(aside)
+    out.write.parquet(path)
+    row_count = spark.read.parquet(path).count()
+    _publish(spark, home, version)
     if register:
-        register_table(spark, layer, name, final)
-    return Published(layer, name, final, row_count)
+        register_table(spark, layer, name, path)
+    return Published(layer, name, path, row_count)
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a stored table by layer and name."""
-    return spark.read.parquet(table_path(root, layer, name))
+    """Scan the newest version of a stored table by layer and name."""
+    path = current_path(spark, root, layer, name)
+    if path is None:
+        raise FileNotFoundError(f"{layer}.{name} was never published under {root}")
+    return spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
-    path = table_path(root, layer, name)
-    return FileSystem(spark, path).exists(path)
+    return current_path(spark, root, layer, name) is not None
 
 
 def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "table") -> DataFrame:

@@ -85,7 +85,7 @@ def test_iso_week_and_growth(spark):
     assert one(spark, cf.iso_week(F.lit(dt.date(2021, 1, 1)))) == 53
     assert one(spark, cf.iso_week(F.lit(dt.date(2001, 12, 31)))) == 1
     assert one(spark, cf.growth_rate(F.lit(3), F.lit(2))) == pytest.approx(0.5)
-    assert one(spark, cf.growth_rate(F.lit(23), F.lit(40))) == pytest.approx(-0.43)
+    assert one(spark, cf.growth_rate(F.lit(23), F.lit(40))) == pytest.approx(-0.42)
     assert one(spark, cf.growth_rate(F.lit(1), F.lit(0))) is None
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.plans import jobs
+from clinicflow.plans import jobs, pipeline
 from clinicflow.plans.practice import PracticeData
 
 
@@ -65,11 +65,11 @@ def test_unbilled_value_sums_to_open_kpi(spark, odd):
 
 def test_quality_failures_match_duplicate_listing(spark, odd):
     report = {(r.table_name, r.column_name): r.failures
-              for r in jobs.quality_report(spark, odd).where("check_name = 'unique'").collect()}
+              for r in pipeline.quality_report(spark, odd).where("check_name = 'unique'").collect()}
     dups = jobs.duplicate_key_values(spark, odd).groupBy("table_name", "column_name").count().collect()
     listed = {(r.table_name, r.column_name): r["count"] for r in dups}
     assert {k: v for k, v in report.items() if v} == listed
-    statuses = {r.column_name: r.status for r in jobs.quality_report(spark, odd).where("table_name = 'stg_invoices'").collect()}
+    statuses = {r.column_name: r.status for r in pipeline.quality_report(spark, odd).where("table_name = 'stg_invoices'").collect()}
     assert statuses["receipt_id"] in ("warn", "pass")
 
 

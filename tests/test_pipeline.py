@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,15 +19,44 @@ def root(scratch):
     return tempfile.mkdtemp(prefix="lake-", dir=scratch)
 
 
-def test_replace_table_swaps_and_overwrites_stale_incoming(spark, root):
+def test_readers_keep_their_version(spark, root):
     replace_table(spark.range(5), root, "raw", "t", register=False)
-    # a stopped run left a half-written temporary folder behind
-    stale = table_path(root, "raw", "_incoming/t")
-    spark.range(1000).write.mode("overwrite").parquet(stale)
-    published = replace_table(spark.range(7), root, "raw", "t", register=False)
-    assert published.row_count == 7
+    opened = read_table(spark, root, "raw", "t")
+    for rows in (6, 7):
+        assert replace_table(spark.range(rows), root, "raw", "t", register=False).row_count == rows
+    assert opened.count() == 5 and read_table(spark, root, "raw", "t").count() == 7
+
+
+def test_a_run_that_stops_at_any_step_changes_nothing(spark, root):
+    replace_table(spark.range(5), root, "raw", "t", register=False)
+    home = table_path(root, "raw", "t")
+    spark.range(1000).write.parquet(f"{home}/version-stopped")  # stopped before publishing
+    assert read_table(spark, root, "raw", "t").count() == 5
+    open(f"{home}/_published/000000000002", "w").close()  # stopped while publishing
+    assert read_table(spark, root, "raw", "t").count() == 5
+    replace_table(spark.range(7), root, "raw", "t", register=False)
     assert read_table(spark, root, "raw", "t").count() == 7
-    assert not os.path.exists(stale)
+
+
+def test_writers_at_the_same_time_leave_a_complete_table(spark, root):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: replace_table(spark.range(n), root, "raw", "t", register=False), (10, 20, 30, 40)))
+    assert read_table(spark, root, "raw", "t").count() in (10, 20, 30, 40)
+
+
+def test_reports_publish_while_the_serving_copies_are_replaced(spark, sf001, root):
+    from clinicflow.plans import dashboard
+
+    pipeline.export_serving(spark, sf001, root)
+    with ThreadPoolExecutor(1) as pool:
+        exports = [pool.submit(pipeline.export_serving, spark, sf001, root) for _ in range(3)]
+        assert dashboard.publish_dashboard_reports(spark, sf001, root).count() == 12
+        assert all(e.result().count() == 2 for e in exports)
+
+
+def test_quality_report_is_stored(spark, sf001, root):
+    returned = pipeline.quality_report(spark, sf001, root).collect()
+    assert returned and sorted(read_table(spark, root, "staging", "quality_report").collect()) == sorted(returned)
 
 
 def test_failed_write_keeps_previous_table(spark, root):
