@@ -9,7 +9,7 @@ hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import (
@@ -118,9 +118,18 @@ def unknown_employee_codes(appointments: DataFrame, receipts: DataFrame, employe
     return counted.join(staff, "employee_short", "left_anti").select("source_table", "employee_short", "rows")
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """One digest over several columns: equal for equal rows only, NULL and blank kept apart.
+
+    Grouping by it keeps patients' data out of shuffle files.
+    """
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def repeated_invoice_lines(src_lines: DataFrame) -> DataFrame:
     """Invoice lines exported more than once as identical rows (all columns equal, NULL equal to NULL)."""
-    copies = src_lines.groupBy(*src_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    digests = src_lines.select("Nr", _row_digest(src_lines.columns).alias("digest"))
+    copies = digests.groupBy("Nr", "digest").agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select(F.col("Nr").alias("invoice_line_item_id"), "copies")
 
 
@@ -133,7 +142,9 @@ def double_booked_appointments(src_appointments: DataFrame) -> DataFrame:
     and its ids are never listed.
     """
     same = [c for c in src_appointments.columns if c != "Nr"]
-    groups = src_appointments.groupBy(*same).agg(
+    reported = ["REZ_Nr", "Datum", "MIT_Kurzname", "Ausgefallen", "Brutto"]
+    digests = src_appointments.select("Nr", *reported, _row_digest(same).alias("digest"))
+    groups = digests.groupBy(*reported, "digest").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.min("Nr").alias("first_appointment_id"),
         F.max("Nr").alias("last_appointment_id"),

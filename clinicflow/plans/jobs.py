@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions import as_of_date, serial_before, serial_on_or_after
-from clinicflow.plans import audits, billing, patients, quality, reports
+from clinicflow.plans import audits, billing, front_desk, patients, quality, reports
 from clinicflow.plans.practice import PracticeData
 
 
@@ -353,6 +353,20 @@ def employee_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.employee_activity(data.staged("stg_employees"), data.receipts_to_appointments)
 
 
+# ---------------------------------------------------------------- front desk
+
+
+def co_payment_follow_up(spark: SparkSession, source_dir: str, as_of: dt.date = front_desk.CO_PAYMENT_DATE) -> DataFrame:
+    """Prescriptions whose patient co-payment is still open, most reminded and oldest first."""
+    data = PracticeData(spark, source_dir)
+    return front_desk.co_payment_follow_up(data.staged("stg_receipts"), data.source("src_co_payment_states"), as_of)
+
+
+def cancellation_reasons_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why appointments are cancelled and what value is lost, per month."""
+    return front_desk.cancellation_reasons_by_month(PracticeData(spark, source_dir).staged("stg_appointments"))
+
+
 # ---------------------------------------------------------------- privacy
 
 

@@ -43,6 +43,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         "Text string, ChangeDate int, ChangeTime int, BereitsErhalten int, Teletherapie int, "
         "AzhUnterbrechung int, DcStatus int"
     ),
+    "src_co_payment_states": _schema("Status bigint, Bezeichnung string, Offen int"),
     "src_employees": _schema(
         "Nr bigint, Kurzname string, Name string, Nachname string, Vorname string, Titel string, "
         "Geschlecht string, Geburtsdatum int, IK string, Abrechnungscode string, Passwort string, "

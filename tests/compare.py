@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("src_appointments", "src_receipts", "src_invoices", "src_invoice_lines", "src_employees")
+SOURCE_TABLES = ("src_appointments", "src_receipts", "src_co_payment_states", "src_invoices", "src_invoice_lines", "src_employees")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
