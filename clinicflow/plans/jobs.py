@@ -143,7 +143,8 @@ def treatment_cadence_by_employee(spark: SparkSession, source_dir: str) -> DataF
 
 def unbilled_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriptions not yet invoiced, most complete first."""
-    return reports.unbilled_receipts(PracticeData(spark, source_dir).receipts_to_appointments)
+    data = PracticeData(spark, source_dir)
+    return reports.unbilled_receipts_from_staged(data.staged("stg_receipts"), data.staged("stg_appointments"))
 
 
 def monthly_cancellations_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ from clinicflow.operators import (
     uninvoiced,
     with_employee,
 )
+from clinicflow.plans.marts import receipt_side
 
 # The dashboard's average appointment value starts at this date by default.
 DEFAULT_AVERAGE_SINCE = dt.date(2024, 1, 1)
@@ -187,6 +188,22 @@ def unbilled_receipts(fact: DataFrame) -> DataFrame:
     return order_by_completion(rolled, "appointments_on_receipt", "treatments_on_receipt", tie_break="receipt_id")
 
 
+def unbilled_receipts_from_staged(receipts: DataFrame, appointments: DataFrame) -> DataFrame:
+    """As :func:`unbilled_receipts`, without the fact: appointments are reduced to the last
+    date of each prescription first, so the join sees one short row on each side."""
+    open_receipts = with_employee(uninvoiced(receipt_side(receipts)), "receipt_employee_short")
+    counters = header_rollup(
+        open_receipts,
+        ["receipt_id", "receipt_employee_short"],
+        {"treatments_on_receipt": "number_of_treatments", "appointments_on_receipt": "number_of_appointments"},
+    )
+    last = appointments.groupBy("receipt_id").agg(F.max("appointment_date").alias("last_appointment_date"))
+    joined = counters.join(last, "receipt_id", "left").select(
+        "receipt_id", "receipt_employee_short", "last_appointment_date", "treatments_on_receipt", "appointments_on_receipt"
+    )
+    return order_by_completion(joined, "appointments_on_receipt", "treatments_on_receipt", tie_break="receipt_id")
+
+
 def treatment_history(fact: DataFrame) -> DataFrame:
     """Every prescription with its appointments in treatment order."""
     return order_treatment_history(fact)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.plans import jobs, pipeline
+from clinicflow.plans import jobs, pipeline, reports
 from clinicflow.plans.practice import PracticeData
 
 
@@ -76,3 +76,9 @@ def test_quality_failures_match_duplicate_listing(spark, odd):
 def test_implausible_dates_are_the_null_staged_dates(spark, odd):
     staged_null = PracticeData(spark, odd).staged("stg_appointments").where("appointment_date IS NULL").count()
     assert jobs.implausible_appointment_dates(spark, odd).count() == staged_null
+
+
+def test_unbilled_receipts_are_the_same_from_the_fact(spark, odd):
+    data = PracticeData(spark, odd)
+    from_fact = reports.unbilled_receipts(data.receipts_to_appointments).collect()
+    assert jobs.unbilled_receipts(spark, odd).collect() == from_fact and from_fact
