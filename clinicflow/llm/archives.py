@@ -30,6 +30,7 @@ from pyspark.sql.functions import pandas_udf
 from clinicflow.llm.tables import keyed, read_table, saved, shared_folder
 
 MIN_SHARED_BYTES = 100  # smaller payloads are always written in full
+MAX_BATCH_BYTES = 32 * 1024 * 1024  # of payloads handed back to Spark at once
 BLOCK_CAPTURES = 500  # index lines in a compressed block
 CAPTURE = "url_key string, file string, offset long, length long"
 DIRECTORY = "index_file string, first_key string, last_key string, offset long, length long, captures long"
@@ -237,7 +238,7 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
         name, source = None, None
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
         for batch in batches:
-            found = []
+            found, size = [], 0
             for file, offset, length in zip(batch["file"], batch["offset"], batch["length"], strict=True):
                 if file != name:
                     if source:
@@ -245,9 +246,15 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
                     name, source = file, files.open_input_file(f"{root}/{file}")
                 record = parse_record(gzip.decompress(source.read_at(length, offset)))
                 found.append(record if payloads else (*record[:5], None))
+                size += record[1] if payloads else 0
+                if size > MAX_BATCH_BYTES:
+                    yield pd.DataFrame(found, columns=names, dtype="object")
+                    found, size = [], 0
             yield pd.DataFrame(found, columns=names, dtype="object")
 
-    ordered = captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # A fixed number, as Spark would merge these short rows into few tasks, whatever the records' size.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.select("file", "offset", "length").mapInPandas(read, RECORD)
 
 
