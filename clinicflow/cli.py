@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder with one Parquet table per source table")
     parser.add_argument("--root", help="table root for publishing jobs (default: inside the warehouse directory)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date (default: today)")
-    parser.add_argument("--since", type=dt.date.fromisoformat, help="start date for averages")
+    parser.add_argument("--since", type=dt.date.fromisoformat, help="start date for averages, or of the changes to refresh")
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="write the job's rows here as Parquet")
     target.add_argument("--preview", type=int, metavar="N", help="only show the first N rows")

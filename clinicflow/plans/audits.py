@@ -118,7 +118,7 @@ def unknown_employee_codes(appointments: DataFrame, receipts: DataFrame, employe
     return counted.join(staff, "employee_short", "left_anti").select("source_table", "employee_short", "rows")
 
 
-def _row_digest(columns: list[str]) -> Column:
+def row_digest(columns: list[str]) -> Column:
     """One digest over several columns: equal for equal rows only, NULL and blank kept apart.
 
     Grouping by it keeps patients' data out of shuffle files.
@@ -128,7 +128,7 @@ def _row_digest(columns: list[str]) -> Column:
 
 def repeated_invoice_lines(src_lines: DataFrame) -> DataFrame:
     """Invoice lines exported more than once as identical rows (all columns equal, NULL equal to NULL)."""
-    digests = src_lines.select("Nr", _row_digest(src_lines.columns).alias("digest"))
+    digests = src_lines.select("Nr", row_digest(src_lines.columns).alias("digest"))
     copies = digests.groupBy("Nr", "digest").agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select(F.col("Nr").alias("invoice_line_item_id"), "copies")
 
@@ -143,7 +143,7 @@ def double_booked_appointments(src_appointments: DataFrame) -> DataFrame:
     """
     same = [c for c in src_appointments.columns if c != "Nr"]
     reported = ["REZ_Nr", "Datum", "MIT_Kurzname", "Ausgefallen", "Brutto"]
-    digests = src_appointments.select("Nr", *reported, _row_digest(same).alias("digest"))
+    digests = src_appointments.select("Nr", *reported, row_digest(same).alias("digest"))
     groups = digests.groupBy(*reported, "digest").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.min("Nr").alias("first_appointment_id"),

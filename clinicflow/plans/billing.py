@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import as_of_date, days_between, payer_class, period_start, safe_ratio
+from clinicflow.operators import not_cancelled
+from clinicflow.plans.audits import row_digest
 
 # Patient age bands for billed lines (inclusive bounds).
 AGE_BANDS = [("0-17", 0, 17), ("18-39", 18, 39), ("40-59", 40, 59), ("60-79", 60, 79), ("80-120", 80, 120)]
@@ -195,3 +197,35 @@ def invoice_lifecycle(invoices: DataFrame) -> DataFrame:
         safe_ratio(F.sum(to_payment), F.count(to_payment)).alias("average_days_to_payment"),
         F.count(F.col("first_dunning_date")).alias("reminded_invoices"),
     )
+
+
+def receipt_billing_reconciliation(receipts: DataFrame, appointments: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Value of the treatments given on each prescription against what valid invoices bill for it.
+
+    An invoice is valid if it neither reverses another nor was reversed.
+    Repeated copies of a line count once, and so does a line whose number
+    several invoices carry. Lines are summed up per prescription and number
+    before they meet the invoices.
+    """
+    reversed_numbers = invoices.select(F.col("cancellation_invoice_number").alias("invoice_number")).where("invoice_number IS NOT NULL")
+    numbers = invoices.where("cancellation_invoice_number IS NULL AND invoice_number != ''").select("invoice_number").distinct()
+    valid = numbers.join(reversed_numbers, "invoice_number", "left_anti")
+    kept = ["receipt_id", "invoice_number", "total_gross"]
+    once = lines.where("invoice_number != ''").select(*kept, row_digest(lines.columns).alias("digest")).distinct()
+    per_number = once.groupBy("receipt_id", "invoice_number").agg(F.count(F.lit(1)).alias("lines"), F.sum("total_gross").alias("gross"))
+    billed = per_number.join(valid, "invoice_number", "left_semi").groupBy("receipt_id").agg(F.sum("lines").alias("lines"), F.sum("gross").alias("billed"))
+    performed = not_cancelled(appointments).groupBy("receipt_id").agg(F.sum("gross_value").alias("performed"))
+    nothing = F.lit(0).cast("decimal(20,4)")
+    return (
+        receipts.select("receipt_id", "invoice_number")
+        .join(performed, "receipt_id", "left")
+        .join(billed, "receipt_id", "left")
+        .select(
+            "receipt_id",
+            "invoice_number",
+            F.coalesce("performed", nothing).alias("performed_gross"),
+            F.coalesce("lines", F.lit(0)).alias("billed_lines"),
+            F.coalesce(F.col("billed").cast("decimal(20,4)"), nothing).alias("billed_gross"),
+        )
+        .withColumn("difference", F.col("performed_gross") - F.col("billed_gross"))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions import as_of_date, serial_before, serial_on_or_after
-from clinicflow.plans import audits, billing, front_desk, patients, quality, reports
+from clinicflow.plans import audits, billing, front_desk, name_search, patients, quality, reports
 from clinicflow.plans.practice import PracticeData
 
 
@@ -223,6 +223,12 @@ def approx_distinct_patients_by_month(spark: SparkSession, source_dir: str) -> D
     return patients.approx_distinct_patients_by_month(data.raw("raw_receipts"), data.staged("stg_appointments"))
 
 
+def patient_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new patients who are treated again in each later month."""
+    data = PracticeData(spark, source_dir)
+    return patients.patient_retention_by_cohort(data.raw("raw_receipts"), data.staged("stg_appointments"))
+
+
 # ---------------------------------------------------------------- billing
 
 
@@ -282,6 +288,14 @@ def monthly_new_receipts_by_payer(spark: SparkSession, source_dir: str) -> DataF
     return billing.monthly_new_receipts_by_payer(PracticeData(spark, source_dir).staged("stg_receipts"))
 
 
+def receipt_billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of the treatments given on each prescription against what valid invoices bill for it."""
+    staged = PracticeData(spark, source_dir).staged_tables()
+    return billing.receipt_billing_reconciliation(
+        staged["stg_receipts"], staged["stg_appointments"], staged["stg_invoices"], staged["stg_invoice_line_items"]
+    )
+
+
 # ---------------------------------------------------------------- audits
 
 
@@ -371,6 +385,13 @@ def cancellation_reasons_by_month(spark: SparkSession, source_dir: str) -> DataF
 # ---------------------------------------------------------------- privacy
 
 
+def unmasked_patient_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer texts in which a patient's name can still be read."""
+    data = PracticeData(spark, source_dir)
+    raw = {name: data.raw(name) for name in name_search.SEARCHED_TABLES}
+    return name_search.unmasked_patient_names(raw, data.source("src_receipts"), data.source("src_invoice_lines"))
+
+
 def pseudonyms_compatible_with_existing_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crosswalk from this library's pseudonyms to the legacy extract's, per personal column."""
     from clinicflow.plans.pseudonyms import pseudonym_crosswalk

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,11 +87,13 @@ def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -
     return joined.select(*RECEIPTS_TO_APPOINTMENTS_COLUMNS)
 
 
-def appointments_with_receipt(receipts: DataFrame, appointments: DataFrame) -> DataFrame:
-    """The fact rows that carry an appointment: appointments joined to their
-    known prescription. Also valid when ``appointments`` is a stream."""
-    joined = appointment_side(appointments).join(receipt_side(receipts), "receipt_id", "inner")
-    return joined.select(*RECEIPTS_TO_APPOINTMENTS_COLUMNS)
+def changed_receipts(receipts: DataFrame, appointments: DataFrame, since: dt.date) -> DataFrame:
+    """``receipt_id`` of every prescription that changed, itself or one of its appointments, on or after ``since``.
+
+    A row without a change date counts as changed.
+    """
+    recent = F.coalesce(F.col("updated_at") >= F.lit(since), F.lit(True))
+    return receipts.where(recent).select("receipt_id").union(appointments.where(recent).select("receipt_id")).distinct()
 
 
 ACCOUNTING_DOCUMENTS_COLUMNS = [

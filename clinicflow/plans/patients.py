@@ -4,10 +4,10 @@ clear text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions import period_start
+from clinicflow.functions import period_start, serial_date
 from clinicflow.operators import not_cancelled
 
 
@@ -39,3 +39,59 @@ def approx_distinct_patients_by_month(raw_receipts: DataFrame, appointments: Dat
     return treated.groupBy(period_start("appointment_date").alias("appointment_month")).agg(
         F.approx_count_distinct("patient", rsd).alias("patients")
     )
+
+
+def dim_patients(raw_receipts: DataFrame, appointments: DataFrame) -> DataFrame:
+    """One row per patient: prescriptions, held appointments, therapists, value and treatment dates.
+
+    Appointments are first summed up per prescription and therapist, so that
+    few rows meet the prescriptions, however often one of them was treated.
+    Blank and missing therapist codes are not counted.
+    """
+    patient = ["PAT_Name", "PAT_Geburtsdatum"]
+    receipts = raw_receipts.select("Nr", *patient, serial_date("Datum").alias("receipt_date"))
+    treated = (
+        not_cancelled(appointments)
+        .groupBy(F.col("receipt_id").alias("Nr"), F.nullif("employee_short", F.lit("")).alias("employee"))
+        .agg(
+            F.count(F.lit(1)).alias("held"),
+            F.min("appointment_date").alias("first"),
+            F.max("appointment_date").alias("last"),
+            F.sum("gross_value").alias("gross"),
+        )
+    )
+    written = receipts.withColumn("receipts", F.lit(1))
+    both = written.unionByName(receipts.select("Nr", *patient).join(treated, "Nr"), allowMissingColumns=True)
+    return both.groupBy(F.col("PAT_Name").alias("patient_name"), F.col("PAT_Geburtsdatum").alias("patient_birth_date")).agg(
+        F.count("receipts").alias("receipts"),
+        F.min("receipt_date").alias("first_receipt_date"),
+        F.max("receipt_date").alias("last_receipt_date"),
+        F.coalesce(F.sum("held"), F.lit(0)).alias("held_appointments"),
+        F.count_distinct("employee").alias("employees"),
+        F.min("first").alias("first_appointment_date"),
+        F.max("last").alias("last_appointment_date"),
+        F.sum("gross").cast("decimal(20,4)").alias("gross_value"),
+    )
+
+
+def patient_retention_by_cohort(raw_receipts: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Of the patients first treated in a month, the share treated again in each later month.
+
+    Windows only run over a patient's distinct months and over a cohort's
+    months, both bounded by the calendar.
+    """
+    month = period_start("appointment_date").alias("month")
+    visits = appointments.select("receipt_id", "is_cancelled", "appointment_date", month).dropDuplicates(["receipt_id", "is_cancelled", "month"])
+    active = _treated(raw_receipts, visits).select("patient", "month").distinct()
+    cohort = F.min("month").over(Window.partitionBy("patient")).alias("cohort_month")
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counted = active.select("month", cohort).groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_patients"))
+    # Every patient of a cohort is active in its first month.
+    patients = F.max("active_patients").over(Window.partitionBy("cohort_month"))
+    return counted.select(
+        "cohort_month",
+        "months_since",
+        patients.alias("cohort_patients"),
+        "active_patients",
+        (F.col("active_patients") / patients).alias("retention"),
+    )

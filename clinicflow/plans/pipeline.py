@@ -14,6 +14,7 @@ with :func:`clinicflow.sources.tables.read_snapshot` and handed to the
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 from collections.abc import Callable, Mapping
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.plans import quality
-from clinicflow.plans.marts import dim_receipts, fct_accounting_documents, fct_receipts_to_appointments
+from clinicflow.plans.marts import changed_receipts, dim_receipts, fct_accounting_documents, fct_receipts_to_appointments
+from clinicflow.plans.patients import dim_patients
 from clinicflow.plans.staging import STAGING_MODELS
 from clinicflow.sources.extract import EXTRACTS
 from clinicflow.plans.practice import PracticeData
@@ -42,6 +44,8 @@ CORE_INPUTS: dict[str, tuple[str, ...]] = {
     "fct_accounting_documents": ("stg_invoices", "stg_invoice_line_items"),
 }
 
+CHANGED_SINCE = dt.date(2026, 12, 1)
+
 
 def default_root(spark: SparkSession, source_dir: str) -> str:
     """Table root for one source snapshot, inside the session's warehouse directory."""
@@ -149,8 +153,7 @@ def _staged(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: model(raw[raw_name]) for name, (raw_name, model) in STAGING_MODELS.items()}
 
 
-def _ordered_fact(staged: Mapping[str, DataFrame]) -> DataFrame:
-    fact = fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"])
+def _in_treatment_order(fact: DataFrame) -> DataFrame:
     # stored by prescription, then appointment date with NULLs first; the appointment id
     # breaks ties, so the range partitioning of the sort can split a busy prescription
     return fact.orderBy(F.asc("receipt_id"), F.asc_nulls_first("appointment_date"), F.asc_nulls_first("appointment_id"))
@@ -164,7 +167,7 @@ def publish_core_table(staged: Mapping[str, DataFrame], name: str, root: str) ->
     """
     spark = next(iter(staged.values())).sparkSession
     if name == "fct_receipts_to_appointments":
-        df = _ordered_fact(staged)
+        df = _in_treatment_order(fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"]))
     elif name == "fct_accounting_documents":
         df = fct_accounting_documents(staged["stg_invoices"], staged["stg_invoice_line_items"], ordered=True)
     elif name == "dim_receipts":
@@ -205,6 +208,34 @@ def build_dim_receipts(spark: SparkSession, source_dir: str, root: str | None =
     return _build_job(spark, source_dir, "dim_receipts", root)
 
 
+def build_dim_patients(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the pseudonymous patient table; returns the stored table."""
+    data = PracticeData(spark, source_dir)
+    table = dim_patients(data.raw("raw_receipts"), data.staged("stg_appointments"))
+    return spark.read.parquet(replace_table(table, resolve_root(spark, source_dir, root), "core", "dim_patients").path)
+
+
+def refresh_changed_receipts(
+    spark: SparkSession, source_dir: str, root: str | None = None, since: dt.date = CHANGED_SINCE
+) -> DataFrame:
+    """Rebuild the appointment fact's rows of prescriptions changed on or after ``since``; returns these rows.
+
+    All other stored rows stay as they are. If the fact was never published,
+    it is built whole. Deleted source rows leave no change date; a full build
+    catches them.
+    """
+    data, root, name = PracticeData(spark, source_dir), resolve_root(spark, source_dir, root), "fct_receipts_to_appointments"
+    receipts, appointments = data.staged("stg_receipts"), data.staged("stg_appointments")
+    changed = changed_receipts(receipts, appointments, since)
+    if table_exists(spark, root, "core", name):
+        fresh = fct_receipts_to_appointments(*(df.join(changed, "receipt_id", "left_semi") for df in (receipts, appointments)))
+        fact = read_table(spark, root, "core", name).join(changed, "receipt_id", "left_anti").unionByName(fresh)
+    else:
+        fact = fct_receipts_to_appointments(receipts, appointments)
+    published = replace_table(_in_treatment_order(fact), root, "core", name)
+    return spark.read.parquet(published.path).join(changed, "receipt_id", "left_semi").select(*fact.columns)
+
+
 @dataclass(frozen=True)
 class CoreOutcome:
     table_name: str

@@ -10,7 +10,7 @@ A run that stops at any step leaves the previous version in place, and of two
 runs that refresh a table at once, each publishes a complete version. Older
 versions are never deleted here; remove them by a lifecycle rule of the storage
 once no reader can still be using them. The newest version is also registered
-in the session catalog as ``<layer>.<name>``.
+in the session catalog as ``<root's folder name>_<layer>.<name>``.
 
 The root is an argument; by default it is the session's warehouse directory,
 which on a cluster must be shared storage.
@@ -18,6 +18,7 @@ which on a cluster must be shared storage.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -79,22 +80,27 @@ class Published:
     row_count: int
 
 
-def register_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    """Make ``layer.name`` resolvable in SQL as an external table over the table folder.
+def database_name(root: str, layer: str) -> str:
+    """The SQL database of a layer: the root's last folder name and the layer, so that table roots keep apart."""
+    return re.sub(r"\W+", "_", root.rstrip("/").rsplit("/", 1)[-1]).lower() + f"_{layer}"
+
+
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Make ``database.name`` resolvable in SQL as an external table over the table folder.
 
     An existing registration is re-pointed to ``path``; a managed table or
     view of the same name is left alone and reported, never dropped.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    qualified = f"`{layer}`.`{name}`"
-    if spark.catalog.tableExists(f"{layer}.{name}"):
-        existing = spark.catalog.getTable(f"{layer}.{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        existing = spark.catalog.getTable(f"{database}.{name}")
         if existing.tableType != "EXTERNAL":
-            raise ValueError(f"{layer}.{name} exists as a {existing.tableType} table; not replacing it")
+            raise ValueError(f"{database}.{name} exists as a {existing.tableType} table; not replacing it")
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
-        spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
 
 
 def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
@@ -141,7 +147,7 @@ def replace_table(
     row_count = spark.read.parquet(path).count()
     _publish(spark, home, version)
     if register:
-        register_table(spark, layer, name, path)
+        register_table(spark, database_name(root, layer), name, path)
     return Published(layer, name, path, row_count)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow.plans import pipeline
-from clinicflow.sources.store import read_table, replace_table, table_path
+from clinicflow.sources.store import database_name, read_table, replace_table, table_path
 
 from compare import assert_same_rows
 
@@ -77,7 +77,7 @@ def test_load_raw_layer_counts_rows(spark, sf001, root):
     assert set(got) == set(pipeline.RAW_TABLES)
     assert got["raw_appointments"] == spark.read.parquet(f"{sf001}/src_appointments.parquet").count()
     assert got["raw_invoice_line_items"] == spark.read.parquet(f"{sf001}/src_invoice_lines.parquet").count()
-    assert spark.table("raw.raw_appointments").count() == got["raw_appointments"]
+    assert spark.table(f"{database_name(root, 'raw')}.raw_appointments").count() == got["raw_appointments"]
 
 
 def test_refresh_marts_withholds_tables_with_failing_inputs(spark, odd, root):
@@ -149,11 +149,38 @@ def test_materialize_as_view_and_table(spark, root):
     assert spark.table("doubled_view").count() == 4 and view.columns == ["id", "twice"]
     table = materialize(df, root, "core", "doubled", kind="table")
     assert sorted(r.twice for r in table.collect()) == [0, 2, 4, 6]
-    assert spark.table("core.doubled").count() == 4
+    assert spark.table(f"{database_name(root, 'core')}.doubled").count() == 4
     with pytest.raises(ValueError):
         materialize(df, root, "core", "doubled", kind="incremental")
 
 
+def test_sql_names_keep_table_roots_apart(spark, scratch):
+    for rows, folder in ((2, "north"), (3, "south")):
+        replace_table(spark.range(rows), f"{scratch}/{folder}", "core", "t")
+    assert spark.table("north_core.t").count() == 2 and spark.table("south_core.t").count() == 3
+
+
+def test_changed_prescriptions_are_rebuilt(spark, sf001, root):
+    import datetime as dt
+
+    full = sorted(map(str, pipeline.build_receipts_to_appointments(spark, sf001, root).collect()))
+    fact = read_table(spark, root, "core", "fct_receipts_to_appointments")
+    since = dt.date(2026, 3, 1)
+    changed = {r.receipt_id for r in pipeline.refresh_changed_receipts(spark, sf001, f"{root}/new", since).collect()}
+    assert 0 < len(changed) < fact.select("receipt_id").distinct().count()
+    # Made up for the test: every changed prescription is stale, every other one carries a mark that must stay.
+    stale = fact.withColumn("insurance_name", F.lit("mark")).where(~F.col("receipt_id").isin(list(changed)) | (F.col("appointment_id") % 2 == 0))
+    replace_table(stale, root, "core", "fct_receipts_to_appointments")
+    for _ in range(2):  # a rerun leaves the same table
+        rebuilt = pipeline.refresh_changed_receipts(spark, sf001, root, since).collect()
+        assert sorted(map(str, rebuilt)) == sorted(str(r) for r in fact.collect() if r.receipt_id in changed)
+        stored = read_table(spark, root, "core", "fct_receipts_to_appointments").collect()
+        assert len(stored) == len(full)
+        assert all((r.insurance_name == "mark") != (r.receipt_id in changed) for r in stored)
+    everything = pipeline.refresh_changed_receipts(spark, sf001, root, dt.date(1801, 1, 1))
+    assert sorted(map(str, everything.collect())) == full
+
+
 def test_conform_schema_orders_and_casts(spark):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
