@@ -10,6 +10,7 @@ same versions as every other table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from clinicflow.plans.pipeline import (
     export_serving_from,
     refresh_marts_from,
     resolve_root,
+    run_concurrently,
 )
 from clinicflow.plans.practice import PracticeData
 from clinicflow.sources.store import Published, read_table, replace_table, table_exists
@@ -47,7 +49,8 @@ def publish_dashboard_from(spark: SparkSession, root: str, as_of: dt.date | None
     """Compute the dashboard reports from the serving copies under ``root`` and publish them."""
     fact = read_table(spark, root, "serving", "fct_receipts_to_appointments")
     dim = read_table(spark, root, "serving", "dim_receipts")
-    return [replace_table(df, root, "reports", name) for name, df in dashboard_reports(fact, dim, as_of).items()]
+    tasks = {name: partial(replace_table, df, root, "reports", name) for name, df in dashboard_reports(fact, dim, as_of).items()}
+    return list(run_concurrently(tasks).values())
 
 
 def publish_dashboard_reports(

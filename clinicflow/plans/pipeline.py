@@ -104,7 +104,7 @@ def extract_invoice_line_items(spark: SparkSession, source_dir: str, root: str |
     return _extract_job(spark, source_dir, "raw_invoice_line_items", root)
 
 
-def _run_concurrently(tasks: Mapping[str, Callable[[], Published]]) -> dict[str, Published]:
+def run_concurrently(tasks: Mapping[str, Callable[[], Published]]) -> dict[str, Published]:
     """Run independent publishing jobs as concurrent Spark jobs (one driver thread each).
 
     Every task publishes its own table, so one failure leaves the others
@@ -129,7 +129,7 @@ def load_raw_layer_from(sources: Mapping[str, DataFrame], root: str) -> list[Pub
     others published and its own previous version in place; the failure is raised
     after the other extracts have finished."""
     tasks = {name: partial(extract_to_raw, sources, name, root) for name in RAW_TABLES}
-    results = _run_concurrently(tasks)
+    results = run_concurrently(tasks)
     return [results[name] for name in RAW_TABLES]
 
 
@@ -257,7 +257,7 @@ def refresh_marts_from(raw: Mapping[str, DataFrame], root: str) -> list[CoreOutc
     passing = [name for name in CORE_TABLES if not any(table in failing for table in CORE_INPUTS[name])]
     # the two facts are independent jobs; the summary is aggregated from the published fact
     facts = [name for name in passing if name != "dim_receipts"]
-    published = _run_concurrently({name: partial(publish_core_table, staged, name, root) for name in facts})
+    published = run_concurrently({name: partial(publish_core_table, staged, name, root) for name in facts})
     if "dim_receipts" in passing and "fct_receipts_to_appointments" in published:
         published["dim_receipts"] = publish_core_table(staged, "dim_receipts", root)
     return [
@@ -307,7 +307,7 @@ def export_serving_from(root: str, spark: SparkSession) -> list[Published]:
         name: partial(replace_table, _clustered_for_serving(name, read_table(spark, root, "core", name)), root, "serving", name)
         for name in SERVING_TABLES
     }
-    results = _run_concurrently(tasks)
+    results = run_concurrently(tasks)
     return [results[name] for name in SERVING_TABLES]
 
 

@@ -129,16 +129,19 @@ def test_duplicate_prescription_key_blocks_only_its_tables(spark, root):
 
 def test_dashboard_reports_match_the_reports_on_sources(spark, sf001, root):
     import datetime as dt
+    import inspect
 
     from clinicflow.plans import dashboard, jobs
 
     as_of = dt.date(2026, 6, 15)
     got = {r.report_name: r.row_count for r in dashboard.publish_dashboard_reports(spark, sf001, root, as_of).collect()}
     assert len(got) == 12
-    assert got["monthly_payer_mix"] == jobs.monthly_payer_mix(spark, sf001).count()
-    published = read_table(spark, root, "reports", "kpi_new_receipts").collect()
-    direct = jobs.kpi_new_receipts(spark, sf001, as_of).collect()
-    assert [tuple(r) for r in published] == [tuple(r) for r in direct]
+    for name, rows in got.items():
+        job = getattr(jobs, name)
+        direct = job(spark, sf001, as_of) if "as_of" in inspect.signature(job).parameters else job(spark, sf001)
+        published = read_table(spark, root, "reports", name)
+        assert published.dtypes == direct.dtypes and published.count() == rows
+        assert_same_rows(published.collect(), direct.collect())
 
 
 def test_materialize_as_view_and_table(spark, root):
