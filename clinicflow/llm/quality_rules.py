@@ -12,8 +12,10 @@ MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 SYMBOLS = r"[#*$%&|<>]"
 
-CORE_SHARE = 0.75  # of a group's documents, the most central ones, that the estimates rest on
+CORE_SHARE = 0.501  # of a group's documents, the most central ones, that the estimates rest on; of two, both
 STEPS = 4  # of concentration; the core hardly changes after the third
+CORE_VARIANCE = 2.109  # variance of normally distributed statistics over that of their central half
+DEVIATION = 1.4826  # their standard deviation over their median deviation
 MIN_GROUP = 50  # smaller groups are judged together
 # Median and cut-off of squared distances for normally distributed statistics (chi-squared, 4 degrees
 # of freedom); one clean document in a million lies beyond the cut-off.
@@ -83,8 +85,22 @@ def _transformed() -> dict[str, Column]:
     return {name: raw[name] / spread for name, spread in STATISTICS.items()}
 
 
+def _medians(rows: DataFrame) -> DataFrame:
+    """Per group, the medians of the statistics and their spreads by median deviations, in the form of :func:`_moments`."""
+    names = list(STATISTICS)
+    medians = saved(rows.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in names]))
+    off = [F.percentile_approx(F.abs(F.col(a) - F.col(f"mean_{a}")), 0.5, 1000).alias(f"off_{a}") for a in names]
+    spreads = rows.join(medians, "group").groupBy("group").agg(*off)
+    roots = [
+        (F.sqrt(1 + (DEVIATION * F.col(f"off_{a}")) ** 2) if a == b else F.lit(0.0)).alias(f"root_{a}_{b}")
+        for i, a in enumerate(names)
+        for b in names[: i + 1]
+    ]
+    return medians.join(spreads, "group").select("group", *[f"mean_{a}" for a in names], *roots)
+
+
 def _moments(rows: DataFrame) -> DataFrame:
-    """Per group, the mean and the triangular root of the covariance of the statistics.
+    """Per group, the mean and the triangular root of the covariance of the statistics, from the rows of its core.
 
     One is added to each variance, which is the smallest spread that means
     anything; so statistics that hardly vary, such as symbols in clean prose,
@@ -93,7 +109,7 @@ def _moments(rows: DataFrame) -> DataFrame:
     names = list(STATISTICS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
     sums = rows.groupBy("group").agg(
-        *[F.avg(a).alias(f"mean_{a}") for a in names], *[F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in pairs]
+        *[F.avg(a).alias(f"mean_{a}") for a in names], *[(CORE_VARIANCE * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for a, b in pairs]
     )
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
@@ -119,13 +135,14 @@ def _with_distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
 def robust_distances(rows: DataFrame) -> DataFrame:
     """Add ``distance`` by minimum-covariance-determinant estimates of each group.
 
-    Starting from all rows of a group, each step keeps the three quarters that
-    lie nearest to the mean and estimates mean and covariance again from
-    these, which never enlarges the determinant. Distances are then scaled so
-    that their median is that of normally distributed statistics. Groups are
-    only ever aggregated, so one of any size is spread over tasks.
+    Starting from medians, each step keeps the half of a group that lies
+    nearest to its centre and estimates mean and covariance again from these
+    rows. So outliers do not shift the estimates as long as they are fewer than
+    half. Distances are then scaled so that their median is at most that of
+    normally distributed statistics. Groups are only ever aggregated, so one of
+    any size is spread over tasks.
     """
-    moments = _moments(rows)
+    moments = saved(_medians(rows))
     for _ in range(STEPS):
         measured = _with_distance(rows, moments)
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))

@@ -53,3 +53,11 @@ def test_outliers_are_judged_within_their_source(spark):
     tables = [(1000 + i, bars(i), "tables") for i in range(200)]
     found = {r.doc_id: r.kept for r in judged(keyed(documents(spark, [*prose, *tables, (5000, bars(5), "prose")]))).collect()}
     assert not found.pop(5000) and all(found.values())
+
+
+def test_many_outliers_do_not_hide_each_other(spark):
+    """Two fifths of a source are made-up junk full of symbols and long words."""
+    junk = lambda i: " ".join(f"{w}{w}{w}{i} $$$ ###" for w in PROSE.split())
+    rows = [(i, junk(i) if i % 5 < 2 else f"{PROSE} and number {i}", "forum") for i in range(500)]
+    found = {r.doc_id: r.kept for r in judged(keyed(documents(spark, rows))).collect()}
+    assert found == {i: i % 5 >= 2 for i in range(500)}
