@@ -16,7 +16,7 @@ CORE_SHARE = 0.501  # of a group's documents, the most central ones, that the es
 STEPS = 4  # of concentration; the core hardly changes after the third
 CORE_VARIANCE = 2.109  # variance of normally distributed statistics over that of their central half
 DEVIATION = 1.4826  # their standard deviation over their median deviation
-MIN_GROUP = 50  # smaller groups are judged together
+LANGUAGE_ROWS = 50  # weight, in documents, of a language's covariance in that of each of its sources
 # Median and cut-off of squared distances for normally distributed statistics (chi-squared, 4 degrees
 # of freedom); one clean document in a million lies beyond the cut-off.
 MEDIAN_DISTANCE = 3.357
@@ -102,22 +102,29 @@ def _medians(rows: DataFrame) -> DataFrame:
 def _moments(rows: DataFrame) -> DataFrame:
     """Per group, the mean and the triangular root of the covariance of the statistics, from the rows of its core.
 
-    One is added to each variance, which is the smallest spread that means
-    anything; so statistics that hardly vary, such as symbols in clean prose,
-    still give a covariance that can be inverted.
+    The covariance is blended by row count with that within all sources of the
+    language, so a source of a few documents has a usable one as well. One is
+    added to each variance, which is the smallest spread that means anything;
+    so statistics that hardly vary, such as symbols in clean prose, still give
+    a covariance that can be inverted.
     """
     names = list(STATISTICS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
-    sums = rows.groupBy("group").agg(
-        *[F.avg(a).alias(f"mean_{a}") for a in names], *[(CORE_VARIANCE * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for a, b in pairs]
+    products = [(CORE_VARIANCE * F.count(F.lit(1)) * F.covar_pop(a, b)).alias(f"sum_{a}_{b}") for a, b in pairs]
+    means = [F.avg(a).alias(f"mean_{a}") for a in names]
+    own = saved(rows.groupBy("lang", "group").agg((F.count(F.lit(1)) - 1).alias("freedom"), *means, *products))
+    shared = own.groupBy("lang").agg(
+        *[(F.sum(f"sum_{a}_{b}") / F.greatest(F.sum("freedom"), F.lit(1))).alias(f"lang_{a}_{b}") for a, b in pairs]
     )
+    sums = own.join(shared, "lang")
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            rest = F.col(f"cov_{a}_{b}") + (1.0 if a == b else 0.0)
+            blended = (F.col(f"sum_{a}_{b}") + LANGUAGE_ROWS * F.col(f"lang_{a}_{b}")) / (F.col("freedom") + LANGUAGE_ROWS)
+            rest = blended + (1.0 if a == b else 0.0)
             for c in names[:j]:
                 rest = rest - F.col(f"root_{a}_{c}") * F.col(f"root_{b}_{c}")
             sums = sums.withColumn(f"root_{a}_{b}", F.sqrt(rest) if a == b else rest / F.col(f"root_{b}_{b}"))
-    return sums.select("group", *[f"mean_{a}" for a in names], *[f"root_{a}_{b}" for a, b in pairs])
+    return saved(sums.select("group", *[f"mean_{a}" for a in names], *[f"root_{a}_{b}" for a, b in pairs]))
 
 
 def _with_distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
@@ -146,10 +153,10 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         measured = _with_distance(rows, moments)
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        moments = saved(_moments(measured.join(limits, "group").where("distance <= limit")))
+        moments = _moments(measured.join(limits, "group").where("distance <= limit"))
     measured = _with_distance(rows, moments)
     middle = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
-    scale = F.least(F.lit(1.0), MEDIAN_DISTANCE / F.col("middle"))
+    scale = MEDIAN_DISTANCE / F.greatest(F.lit(MEDIAN_DISTANCE), "middle")
     return measured.join(middle, "group").withColumn("distance", F.col("distance") * scale).drop("middle")
 
 
@@ -159,18 +166,18 @@ def judged(documents: DataFrame) -> DataFrame:
     Takes rows as :func:`~clinicflow.llm.tables.keyed` gives them. Rows that
     fail the base rules are rejected and take no part in the estimates. The
     others are compared within their language and source, null being a value
-    of its own; groups of under 50 such rows are compared together. An empty
-    table gives an empty result.
+    of its own, by one rule for groups of all sizes; a document that is alone
+    in its group is kept. An empty table gives an empty result.
     """
     group = F.concat_ws("\x00", stratum("lang"), stratum("source"))
-    texts = documents.select("key", "row.doc_id", "row.lang", "row.source", "row.text").select("key", "doc_id", group.alias("group"), "text")
+    texts = documents.select("key", "row.doc_id", "row.lang", "row.source", "row.text").select(
+        "key", "doc_id", stratum("lang").alias("lang"), group.alias("group"), "text"
+    )
     counted = saved(word_statistics(texts, "text").withColumn("base_failed", fails_base_rules()))
-    passed = counted.where("NOT base_failed").select("key", "group", *[c.alias(n) for n, c in _transformed().items()])
-    large = passed.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group", F.col("group").alias("own"))
-    grouped = passed.join(large, "group", "left").withColumn("group", F.coalesce("own", F.lit("others"))).drop("own")
-    verdicts = robust_distances(saved(grouped)).select("key", "distance")
+    passed = counted.where("NOT base_failed").select("key", "lang", "group", *[c.alias(n) for n, c in _transformed().items()])
+    verdicts = robust_distances(saved(passed)).select("key", "distance")
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return counted.join(verdicts, "key", "left").withColumn("kept", kept).drop("group")
+    return counted.join(verdicts, "key", "left").withColumn("kept", kept).drop("lang", "group")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,3 +61,13 @@ def test_many_outliers_do_not_hide_each_other(spark):
     rows = [(i, junk(i) if i % 5 < 2 else f"{PROSE} and number {i}", "forum") for i in range(500)]
     found = {r.doc_id: r.kept for r in judged(keyed(documents(spark, rows))).collect()}
     assert found == {i: i % 5 >= 2 for i in range(500)}
+
+
+def test_small_sources_are_judged_by_themselves(spark):
+    """Clean tables stay in sources of any size; made-up junk is found in a source of eight documents."""
+    bars = lambda i: " | ".join(f"{w}{i}" for w in PROSE.split())
+    rows = [(100 * s + i, f"{PROSE} and number {i}", f"prose {s}") for s in range(1, 11) for i in range(40)]
+    rows += [(10_000 * n + i, bars(i), f"tables {n}") for n in (1, 2, 3, 20) for i in range(n)]
+    rows += [(i, " ".join(f"{w}{w}{w} $$$ ###" for w in PROSE.split()) if i == 3 else f"{PROSE} and number {i}", "small") for i in range(8)]
+    found = judged(keyed(documents(spark, rows))).collect()
+    assert [r.doc_id for r in found if not r.kept] == [3]
