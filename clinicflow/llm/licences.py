@@ -42,6 +42,7 @@ NOTICES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 MIN_SIMILARITY = 0.7
+WINDOWS = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.15, 1.3)  # lengths of the compared passages, as parts of a notice's length
 MIN_TERMS = 4  # a lone word such as "mit", German for "with", is no notice
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
@@ -62,29 +63,45 @@ class NoticeMatcher:
             for term, times in Counter(terms).items():
                 self.matrix[row, self.terms[term]] = times * self.weights[self.terms[term]]
         self.matrix /= np.linalg.norm(self.matrix, axis=1, keepdims=True)
-        self.squares = dict(zip(self.terms, (self.weights**2).tolist(), strict=True))
-
-    def best(self, terms: list[str]) -> tuple[float, str | None]:
-        known = [t for t in terms if t in self.terms]
-        rest = (len(terms) - len(known)) * self.unknown
-        times = Counter(known)
-        own = sum(n * n * self.squares[t] for t, n in times.items())
-        if len(times) < MIN_TERMS or own < MIN_SIMILARITY**2 * (own + rest):  # even a perfect match of the known terms is too little
-            return 0.0, None
-        at = [self.terms[t] for t in times]
-        vector = np.fromiter(times.values(), float) * self.weights[at]
-        similarity = self.matrix[:, at] @ vector / math.sqrt(own + rest)
-        row = int(similarity.argmax())
-        return float(similarity[row]), self.licences[row]
+        self.lengths = [len(terms) for _, terms in texts]
+        self.squares = np.append(self.weights**2, self.unknown)
+
+    def similarity(self, row: int, window: np.ndarray) -> float:
+        """Similarity of a window of term numbers, -1 for unknown terms, to one notice."""
+        at, times = np.unique(window[window >= 0], return_counts=True)
+        if len(at) < MIN_TERMS:
+            return 0.0
+        own = (times**2 * self.squares[at]).sum() + (len(window) - times.sum()) * self.unknown
+        return float(self.matrix[row, at] @ (times * self.weights[at]) / math.sqrt(own))
 
     def scan(self, text: str | None) -> tuple[str | None, float]:
-        """The licence whose notice is most like a line or paragraph of the text, from the minimum similarity on."""
-        found = (0.0, None)
-        for paragraph in re.split(r"\n[ \t\r]*\n", (text or "").lower()):
-            lines = [TERM.findall(line) for line in paragraph.split("\n")]
-            for terms in [*lines, sum(lines, [])] if 1 < len(lines) <= 50 else lines:
-                found = max(found, self.best(terms), key=lambda match: match[0])
-        return (found[1], found[0]) if found[0] >= MIN_SIMILARITY else (None, 0.0)
+        """The licence whose notice is most like any passage of the text, from the minimum similarity on.
+
+        Passages are all windows of about the notice's length, across lines and
+        paragraphs. Only those are compared in full whose similarity could be
+        the highest: counting every term as if it came once in the window gives
+        an upper bound, from running totals.
+        """
+        terms = TERM.findall((text or "").lower())
+        present = [self.terms[t] for t in set(terms) if t in self.terms]
+        possible = np.flatnonzero((self.matrix[:, present] ** 2).sum(axis=1) >= MIN_SIMILARITY**2)
+        if not len(possible):
+            return None, 0.0
+        numbers = np.array([self.terms.get(t, -1) for t in terms])
+        norms = np.append(0.0, self.squares[numbers].cumsum())
+        best, licence = MIN_SIMILARITY - 1e-9, None
+        for row in sorted(possible, key=lambda row: -self.lengths[row]):
+            products = np.append(0.0, np.append(self.matrix[row] * self.weights, 0.0)[numbers].cumsum())
+            for size in sorted({min(len(terms), math.ceil(self.lengths[row] * part)) for part in WINDOWS}):
+                bounds = (products[size:] - products[:-size]) / np.sqrt(norms[size:] - norms[:-size])
+                starts = np.flatnonzero(bounds > best + 1e-9)
+                for start in starts[np.argsort(-bounds[starts], kind="stable")]:
+                    if bounds[start] <= best + 1e-9:
+                        break
+                    similarity = self.similarity(row, numbers[start : start + size])
+                    if similarity > best + 1e-9:
+                        best, licence = similarity, self.licences[row]
+        return (licence, min(best, 1.0)) if licence else (None, 0.0)
 
 
 def notices_in(text: str, notices: dict[str, list[str]]) -> Column:

@@ -38,3 +38,11 @@ def test_each_notice_is_most_like_itself():
     matcher = NoticeMatcher(NOTICES)
     assert all(matcher.scan(f"x\n{text}\ny")[0] == licence for licence, texts in NOTICES.items() for text in texts)
     assert matcher.scan("the use of this and that is in the file with the name of the author")[0] is None
+
+
+def test_notices_are_found_inside_longer_passages():
+    scan = NoticeMatcher(NOTICES).scan
+    code = "\n".join(f"value{i} = compute(value{i - 1})" for i in range(60))
+    assert scan("Our tool sorts photos by day. Licensed under the Apache License, Version 2.0. Please report faults to the team.")[0] == "Apache-2.0"
+    assert scan(f"{code}\nReleased under the\nMIT License.\n{code}")[0] == "MIT"
+    assert scan(code)[0] is None
