@@ -14,33 +14,72 @@ from pyspark.sql.functions import pandas_udf
 
 from clinicflow.llm.tables import saved
 
-# Customary notices by SPDX licence identifier.
+# Customary notices, and passages that tell the full licence texts apart, by SPDX licence identifier.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'
+    ],
+    "BSD-2-Clause": [
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "
+        'AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES',
+        "Licensed under the BSD 2-Clause License.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission.",
+        "Licensed under the BSD 3-Clause License.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity',
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-1.1": [
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); '
+        "you may not use this file except in compliance with the License."
+    ],
+    "Artistic-1.0": ['The "Artistic License" Preamble The intent of this document is to state the conditions under which a Package may be copied'],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002 Copyright (C) 2000,2001,2002 Free Software Foundation, Inc."],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008 Free Software Foundation, Inc."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0.", "Creative Commons Legal Code CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+# Name, version and date of the GNU licences, whose notices differ in nothing else.
+GNU = {
+    "GPL-1.0": ("General", "1", "February 1989 Copyright (C) 1989"),
+    "GPL-2.0": ("General", "2", "June 1991 Copyright (C) 1989, 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007 Copyright (C) 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991 Copyright (C) 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007 Copyright (C) 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007 Copyright (C) 2007"),
+}
+for _licence, (_name, _version, _date) in GNU.items():
+    NOTICES[_licence] = [
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"GNU {_name} Public License as published by the Free Software Foundation, version {_version} of the License.",
+        f"GNU {_name} Public License as published by the Free Software Foundation; either version {_version} of the License, "
+        "or (at your option) any later version.",
+        f"GNU {_name} Public License Version {_version}, {_date} Free Software Foundation, Inc.",
+    ]
 MIN_SIMILARITY = 0.7
 WINDOWS = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.15, 1.3)  # lengths of the compared passages, as parts of a notice's length
 MIN_TERMS = 4  # a lone word such as "mit", German for "with", is no notice

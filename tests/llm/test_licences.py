@@ -46,3 +46,32 @@ def test_notices_are_found_inside_longer_passages():
     assert scan("Our tool sorts photos by day. Licensed under the Apache License, Version 2.0. Please report faults to the team.")[0] == "Apache-2.0"
     assert scan(f"{code}\nReleased under the\nMIT License.\n{code}")[0] == "MIT"
     assert scan(code)[0] is None
+
+
+BSD_2 = """Copyright (c) 2020, A. Writer
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+"""
+CLAUSE_3 = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+software without specific prior written permission.
+"""
+DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED
+TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+"""
+GNU_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License
+as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+
+
+def test_similar_licences_are_told_apart():
+    scan = NoticeMatcher(NOTICES).scan
+    assert scan(BSD_2 + DISCLAIMER)[0] == "BSD-2-Clause"
+    assert scan(BSD_2 + CLAUSE_3 + DISCLAIMER)[0] == "BSD-3-Clause"
+    headers = {"GPL-2.0": ("General", 2), "GPL-3.0": ("General", 3), "LGPL-2.1": ("Lesser General", 2.1), "AGPL-3.0": ("Affero General", 3)}
+    assert {licence: scan(GNU_HEADER.format(*of))[0] for licence, of in headers.items()} == {licence: licence for licence in headers}
