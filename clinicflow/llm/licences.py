@@ -23,6 +23,7 @@ NOTICES = {
     ],
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under MIT.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
     "ISC": [
@@ -80,9 +81,12 @@ for _licence, (_name, _version, _date) in GNU.items():
         "or (at your option) any later version.",
         f"GNU {_name} Public License Version {_version}, {_date} Free Software Foundation, Inc.",
     ]
+for _licence, _notices in NOTICES.items():
+    _forms = [_licence, f"{_licence}-only", f"{_licence}-or-later"] if _licence in GNU else [_licence]
+    _notices.extend(f"SPDX-License-Identifier: {form}" for form in _forms)
 MIN_SIMILARITY = 0.7
 WINDOWS = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.15, 1.3)  # lengths of the compared passages, as parts of a notice's length
-MIN_TERMS = 4  # a lone word such as "mit", German for "with", is no notice
+MIN_TERMS = 4  # of a notice that a passage must have, or all of a shorter one; a lone "mit", German for "with", is no notice
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
@@ -102,13 +106,14 @@ class NoticeMatcher:
             for term, times in Counter(terms).items():
                 self.matrix[row, self.terms[term]] = times * self.weights[self.terms[term]]
         self.matrix /= np.linalg.norm(self.matrix, axis=1, keepdims=True)
+        self.least = [min(MIN_TERMS, len(set(terms))) for _, terms in texts]
         self.lengths = [len(terms) for _, terms in texts]
         self.squares = np.append(self.weights**2, self.unknown)
 
     def similarity(self, row: int, window: np.ndarray) -> float:
         """Similarity of a window of term numbers, -1 for unknown terms, to one notice."""
         at, times = np.unique(window[window >= 0], return_counts=True)
-        if len(at) < MIN_TERMS:
+        if np.count_nonzero(self.matrix[row, at]) < self.least[row]:
             return 0.0
         own = (times**2 * self.squares[at]).sum() + (len(window) - times.sum()) * self.unknown
         return float(self.matrix[row, at] @ (times * self.weights[at]) / math.sqrt(own))

@@ -75,3 +75,11 @@ def test_similar_licences_are_told_apart():
     assert scan(BSD_2 + CLAUSE_3 + DISCLAIMER)[0] == "BSD-3-Clause"
     headers = {"GPL-2.0": ("General", 2), "GPL-3.0": ("General", 3), "LGPL-2.1": ("Lesser General", 2.1), "AGPL-3.0": ("Affero General", 3)}
     assert {licence: scan(GNU_HEADER.format(*of))[0] for licence, of in headers.items()} == {licence: licence for licence in headers}
+
+
+def test_short_notices_count_when_whole():
+    scan = NoticeMatcher(NOTICES).scan
+    lines = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "BSD-2-Clause": "BSD-2-Clause", "GPL-2.0-or-later": "GPL-2.0", "GPL-3.0-only": "GPL-3.0"}
+    assert {name: scan(f"# SPDX-License-Identifier: {name}\nimport os\n")[0] for name in lines} == lines
+    assert scan("Licensed under MIT.")[0] == "MIT"
+    assert [scan(text)[0] for text in ("mit", "Kaffee mit Milch", "SPDX-License-Identifier: Zlib", "under mit")] == [None] * 4
