@@ -1,6 +1,9 @@
+import math
 import re
 from collections import Counter
 
+import numpy as np
+
 from rows import ODD, PROSE, documents
 
 from clinicflow.llm.quality_rules import document_quality, judged
@@ -71,3 +74,62 @@ def test_small_sources_are_judged_by_themselves(spark):
     rows += [(i, " ".join(f"{w}{w}{w} $$$ ###" for w in PROSE.split()) if i == 3 else f"{PROSE} and number {i}", "small") for i in range(8)]
     found = judged(keyed(documents(spark, rows))).collect()
     assert [r.doc_id for r in found if not r.kept] == [3]
+
+
+def test_long_texts_stay_beside_short_ones(spark):
+    """Short and long documents of one kind: prose of long words, and tables full of symbols."""
+    longer = lambda w, i: f"{w}{w}x{i}"
+    line = lambda i, n: " ".join(longer(w, i * 500 + k) for k in range(n) for w in PROSE.split())
+    table = lambda i, n: " | ".join(f"{w}{i}y{k}" for k in range(n) for w in PROSE.split())
+    rows = [(1000 * s + i, make(i, 1 if i < 300 else 60), name) for s, (name, make) in enumerate({"prose": line, "tables": table}.items()) for i in range(360)]
+    found = judged(keyed(documents(spark, rows))).collect()
+    assert [r.doc_id for r in found if not r.kept] == []
+
+
+def plain_verdicts(rows):
+    """The verdicts by numpy: rows of (language, source, words, then four counts)."""
+    spreads, pulls = np.array([0.25, 0.08, 0.025, 0.08]), np.array([100, 50, 100, 50])
+    lower = lambda values, share: np.sort(values, axis=0)[max(math.ceil(share * len(values)), 1) - 1]
+    groups = {}
+    for at, (lang, source, *counts) in enumerate(rows):
+        groups.setdefault((lang, source), []).append((at, *counts))
+    data, found = {}, {}
+    for name, members in groups.items():
+        words, counts = np.array([m[1] for m in members], float)[:, None], np.array([m[2:] for m in members], float)
+        shares = (counts + pulls * lower(counts / words, 0.5)) / (words + pulls)
+        shares[:, 1:] = np.sqrt(shares[:, 1:])
+        data[name] = shares / spreads
+    distance = lambda x, mean, cov: np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
+    estimates = {}
+    for name, x in data.items():
+        middle = lower(x, 0.5)
+        estimates[name] = middle, np.diag(1 + (1.4826 * lower(abs(x - middle), 0.5)) ** 2), None
+    for _ in range(4):
+        cores = {}
+        for name, x in data.items():
+            d = distance(x, *estimates[name][:2])
+            cores[name] = x[d <= lower(d, 0.501) * (1 + 1e-12)]
+        scatter = {name: 2.109 * len(c) * np.cov(c.T, bias=True) for name, c in cores.items()}
+        for name, core in cores.items():
+            same = [other for other in cores if other[0] == name[0]]
+            free, all_free = len(core) - 1, max(sum(len(cores[o]) - 1 for o in same), 1)
+            shared = sum(scatter[o] for o in same) / all_free
+            cov = (scatter[name] + 50 * shared) / (free + 50) + np.eye(4)
+            estimates[name] = core.mean(axis=0), cov, (free + 50) ** 2 / (free + (2500 + 100 * free) / all_free)
+    for name, x in data.items():
+        mean, cov, rows_behind = estimates[name]
+        d = distance(x, mean, cov)
+        d *= 3.357 / max(3.357, lower(d, 0.5))
+        half, near = max(rows_behind - 3, 0) / 2, rows_behind / (rows_behind + d)
+        chance = near**half * (1 + half * (1 - near))
+        found |= {m[0]: c >= 1e-6 for m, c in zip(groups[name], chance)}
+    return found
+
+
+def test_verdicts_equal_plain_estimates(spark, sf01):
+    texts = {r.doc_id: r for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
+    passed = [r for r in document_quality(spark, sf01).collect() if not r.base_failed]
+    rows = [(texts[r.doc_id].lang, texts[r.doc_id].source, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in passed]
+    plain = plain_verdicts(rows)
+    assert [r.kept for r in passed] == [plain[i] for i in range(len(passed))]
+    assert not all(plain.values())
