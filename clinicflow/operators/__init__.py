@@ -8,6 +8,7 @@ from clinicflow.operators.aggregates import (
     period_rollup,
     pooled_ratio,
 )
+from clinicflow.operators.components import connected_components
 from clinicflow.operators.filters import (
     cancelled,
     in_calendar_year,
@@ -28,6 +29,7 @@ from clinicflow.operators.windows import (
 
 __all__ = [
     "cancelled",
+    "connected_components",
     "distinct_count_with_total",
     "group_mean",
     "header_rollup",

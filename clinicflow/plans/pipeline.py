@@ -26,13 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.plans import quality
-from clinicflow.plans.marts import changed_receipts, dim_receipts, fct_accounting_documents, fct_receipts_to_appointments
+from clinicflow.plans.marts import (
+    RECEIPTS_TO_APPOINTMENTS_COLUMNS,
+    changed_receipts,
+    dim_receipts,
+    fct_accounting_documents,
+    fct_receipts_to_appointments,
+)
 from clinicflow.plans.patients import dim_patients
 from clinicflow.plans.staging import STAGING_MODELS
 from clinicflow.sources.extract import EXTRACTS
 from clinicflow.plans.practice import PracticeData
 from clinicflow.sources.schemas import RAW_SOURCES
-from clinicflow.sources.store import Published, lake_root, read_table, replace_table, table_exists
+from clinicflow.sources.store import Published, lake_root, read_table, replace_table, table_exists, update_table
 
 RAW_TABLES = tuple(RAW_SOURCES)
 CORE_TABLES = ("fct_receipts_to_appointments", "fct_accounting_documents", "dim_receipts")
@@ -153,7 +159,7 @@ def _staged(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: model(raw[raw_name]) for name, (raw_name, model) in STAGING_MODELS.items()}
 
 
-def _in_treatment_order(fact: DataFrame) -> DataFrame:
+def in_treatment_order(fact: DataFrame) -> DataFrame:
     # stored by prescription, then appointment date with NULLs first; the appointment id
     # breaks ties, so the range partitioning of the sort can split a busy prescription
     return fact.orderBy(F.asc("receipt_id"), F.asc_nulls_first("appointment_date"), F.asc_nulls_first("appointment_id"))
@@ -167,7 +173,7 @@ def publish_core_table(staged: Mapping[str, DataFrame], name: str, root: str) ->
     """
     spark = next(iter(staged.values())).sparkSession
     if name == "fct_receipts_to_appointments":
-        df = _in_treatment_order(fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"]))
+        df = in_treatment_order(fct_receipts_to_appointments(staged["stg_receipts"], staged["stg_appointments"]))
     elif name == "fct_accounting_documents":
         df = fct_accounting_documents(staged["stg_invoices"], staged["stg_invoice_line_items"], ordered=True)
     elif name == "dim_receipts":
@@ -224,16 +230,26 @@ def refresh_changed_receipts(
     it is built whole. Deleted source rows leave no change date; a full build
     catches them.
     """
-    data, root, name = PracticeData(spark, source_dir), resolve_root(spark, source_dir, root), "fct_receipts_to_appointments"
+    data, root = PracticeData(spark, source_dir), resolve_root(spark, source_dir, root)
     receipts, appointments = data.staged("stg_receipts"), data.staged("stg_appointments")
     changed = changed_receipts(receipts, appointments, since)
-    if table_exists(spark, root, "core", name):
-        fresh = fct_receipts_to_appointments(*(df.join(changed, "receipt_id", "left_semi") for df in (receipts, appointments)))
-        fact = read_table(spark, root, "core", name).join(changed, "receipt_id", "left_anti").unionByName(fresh)
-    else:
-        fact = fct_receipts_to_appointments(receipts, appointments)
-    published = replace_table(_in_treatment_order(fact), root, "core", name)
-    return spark.read.parquet(published.path).join(changed, "receipt_id", "left_semi").select(*fact.columns)
+    published = rebuild_receipts(receipts, appointments, changed, root)
+    return spark.read.parquet(published.path).join(changed, "receipt_id", "left_semi").select(*RECEIPTS_TO_APPOINTMENTS_COLUMNS)
+
+
+def rebuild_receipts(receipts: DataFrame, appointments: DataFrame, affected: DataFrame, root: str) -> Published:
+    """Replace the stored appointment fact's rows of the prescriptions in ``affected`` (``receipt_id``, each once).
+
+    They are built anew from the staged tables; all other rows stay as they are.
+    An overlapping refresh by another run is kept.
+    """
+    def change(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return in_treatment_order(fct_receipts_to_appointments(receipts, appointments))
+        fresh = fct_receipts_to_appointments(*(df.join(affected, "receipt_id", "left_semi") for df in (receipts, appointments)))
+        return in_treatment_order(stored.join(affected, "receipt_id", "left_anti").unionByName(fresh))
+
+    return update_table(affected.sparkSession, root, "core", "fct_receipts_to_appointments", change)
 
 
 @dataclass(frozen=True)
@@ -286,7 +302,7 @@ def quality_report(spark: SparkSession, source_dir: str, root: str | None = None
 # ---------------------------------------------------------------- serving
 
 
-def _clustered_for_serving(name: str, df: DataFrame) -> DataFrame:
+def clustered_for_serving(name: str, df: DataFrame) -> DataFrame:
     """Lay out a serving copy for the dashboard's queries.
 
     The appointment fact's copy is range-partitioned by appointment date
@@ -304,7 +320,7 @@ def _clustered_for_serving(name: str, df: DataFrame) -> DataFrame:
 def export_serving_from(root: str, spark: SparkSession) -> list[Published]:
     """Copy the published appointment fact and prescription summary to the serving layer."""
     tasks = {
-        name: partial(replace_table, _clustered_for_serving(name, read_table(spark, root, "core", name)), root, "serving", name)
+        name: partial(replace_table, clustered_for_serving(name, read_table(spark, root, "core", name)), root, "serving", name)
         for name in SERVING_TABLES
     }
     results = run_concurrently(tasks)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,27 +104,64 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
 
 
-def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
-    """The newest published version's folder, or None if the table was never published."""
-    home = table_path(root, layer, name)
-    files = FileSystem(spark, home)
-    for number in sorted(files.names(f"{home}/_published"), reverse=True):
-        if version := files.read(f"{home}/_published/{number}"):  # empty if its writer stopped half-way
-            return f"{home}/{version}"
-    return None
+class Overtaken(RuntimeError):
+    """Another run published a version since this one read the table."""
 
 
-def _publish(spark: SparkSession, home: str, version: str) -> None:
-    """Make ``version`` the newest one; if another run takes the number first, take the next."""
-    files = FileSystem(spark, home)
+def numbered_records(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Number and text of the records in a folder, newest first; a record whose writer stopped half-way has no text."""
+    files = FileSystem(spark, folder)
+    return [(int(name), files.read(f"{folder}/{name}")) for name in sorted(files.names(folder), reverse=True)]
+
+
+def add_record(spark: SparkSession, folder: str, text: str, after: int | None = None) -> None:
+    """Add the next numbered record, which readers see as a whole or not at all.
+
+    With ``after``, the number of the newest record that the caller knows of,
+    it fails with :class:`Overtaken` if there is a newer one. Otherwise, if
+    another run takes the number first, it takes the next.
+    """
+    files = FileSystem(spark, folder)
     while True:
-        number = max(map(int, files.names(f"{home}/_published")), default=0) + 1
-        path = f"{home}/_published/{number:012d}"
+        number = (max(map(int, files.names(folder)), default=0) if after is None else after) + 1
+        path = f"{folder}/{number:012d}"
         try:
-            return files.create(path, version)
-        except Exception:
+            return files.create(path, text)
+        except Exception as exc:
             if not files.exists(path):
                 raise
+            if after is not None:
+                raise Overtaken(f"{path} exists already") from exc
+
+
+def newest_version(spark: SparkSession, root: str, layer: str, name: str) -> tuple[int, str | None]:
+    """Number of a table's newest record, and the folder of its newest published version."""
+    home = table_path(root, layer, name)
+    files, newest = FileSystem(spark, home), 0
+    for number in sorted(files.names(f"{home}/_published"), reverse=True):
+        newest = newest or int(number)
+        if version := files.read(f"{home}/_published/{number}"):  # empty if its writer stopped half-way
+            return newest, f"{home}/{version}"
+    return newest, None
+
+
+def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
+    """The newest published version's folder, or None if the table was never published."""
+    return newest_version(spark, root, layer, name)[1]
+
+
+def write_version(df: DataFrame, root: str, layer: str, name: str) -> str:
+    """Write ``df`` as a version of ``layer.name`` that no reader sees yet; returns its folder."""
+    path = f"{table_path(root, layer, name)}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def publish_version(spark: SparkSession, path: str, root: str, layer: str, name: str, register: bool = True, after: int | None = None) -> None:
+    """Make a written version the newest one of its table; ``after`` is that of :func:`add_record`."""
+    add_record(spark, f"{table_path(root, layer, name)}/_published", path.rsplit("/", 1)[-1], after)
+    if register:
+        register_table(spark, database_name(root, layer), name, path)
 
 
 def replace_table(
@@ -133,24 +171,40 @@ def replace_table(
     name: str,
     sort_within_partitions: list | None = None,
     register: bool = True,
+    after: int | None = None,
 ) -> Published:
     """Write ``df`` as a new version of ``layer.name``, then publish it.
 
     ``sort_within_partitions`` stores rows ordered inside each file (cheap,
-    no global sort), which helps later range filters skip row groups.
+    no global sort), which helps later range filters skip row groups. With
+    ``after``, the number that :func:`newest_version` gave, nothing is
+    published if another run has published since (:class:`Overtaken`).
     """
     spark = df.sparkSession
-    home, version = table_path(root, layer, name), f"version-{uuid.uuid4().hex}"
-    path = f"{home}/{version}"
     out = df.sortWithinPartitions(*sort_within_partitions) if sort_within_partitions else df
-    out.write.parquet(path)
+    path = write_version(out, root, layer, name)
     row_count = spark.read.parquet(path).count()
-    _publish(spark, home, version)
-    if register:
-        register_table(spark, database_name(root, layer), name, path)
+    publish_version(spark, path, root, layer, name, register, after)
     return Published(layer, name, path, row_count)
 
 
+def update_table(
+    spark: SparkSession, root: str, layer: str, name: str, change: Callable[[DataFrame | None], DataFrame], attempts: int = 10
+) -> Published:
+    """Publish what ``change`` makes of the stored table (None if it was never published).
+
+    If another run publishes in the meantime, the change is made again to the
+    newer version, so neither run's rows are lost.
+    """
+    for attempt in range(1, attempts + 1):
+        number, path = newest_version(spark, root, layer, name)
+        try:
+            return replace_table(change(spark.read.parquet(path) if path else None), root, layer, name, after=number)
+        except Overtaken:
+            if attempt == attempts:
+                raise
+
+
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Scan the newest version of a stored table by layer and name."""
     path = current_path(spark, root, layer, name)
