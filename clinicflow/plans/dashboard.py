@@ -13,8 +13,10 @@ import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.plans import reports
+from clinicflow.plans.cube import monthly_practice_cube, monthly_reports
 from clinicflow.plans.pipeline import (
     RAW_TABLES,
     SERVING_TABLES,
@@ -49,7 +51,12 @@ def publish_dashboard_from(spark: SparkSession, root: str, as_of: dt.date | None
     """Compute the dashboard reports from the serving copies under ``root`` and publish them."""
     fact = read_table(spark, root, "serving", "fct_receipts_to_appointments")
     dim = read_table(spark, root, "serving", "dim_receipts")
-    tasks = {name: partial(replace_table, df, root, "reports", name) for name, df in dashboard_reports(fact, dim, as_of).items()}
+    cube = replace_table(monthly_practice_cube(fact), root, "reports", "monthly_practice_cube")
+    found = dashboard_reports(fact, dim, as_of)
+    for name, report in monthly_reports(spark.read.parquet(cube.path)).items():  # one scan of the fact for all of them
+        kinds = found[name].schema
+        found[name] = report.select(*[F.col(c.name).cast(c.dataType) for c in kinds])
+    tasks = {name: partial(replace_table, df, root, "reports", name) for name, df in found.items()}
     return list(run_concurrently(tasks).values())
 
 

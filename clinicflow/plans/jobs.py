@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions import as_of_date, serial_before, serial_on_or_after
-from clinicflow.plans import audits, billing, front_desk, name_search, patients, quality, reports
+from clinicflow.plans import anonymity, audits, billing, front_desk, name_search, patients, quality, reports
 from clinicflow.plans.practice import PracticeData
 
 
@@ -399,3 +399,8 @@ def pseudonyms_compatible_with_existing_raw(spark: SparkSession, source_dir: str
     data = PracticeData(spark, source_dir)
     tables = {name: data.source(name) for name in ("src_appointments", "src_receipts", "src_invoices", "src_invoice_lines")}
     return pseudonym_crosswalk(tables)
+
+
+def reidentification_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combinations of birth year, insurer and diagnosis that fewer than five patients share."""
+    return anonymity.reidentification_risk(PracticeData(spark, source_dir).staged("stg_invoice_line_items"))

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.plans import quality
+from clinicflow.plans.anonymity import anonymous_billing
+from clinicflow.plans.cube import monthly_practice_cube as practice_cube
 from clinicflow.plans.marts import (
     RECEIPTS_TO_APPOINTMENTS_COLUMNS,
     changed_receipts,
@@ -33,7 +35,8 @@ from clinicflow.plans.marts import (
     fct_accounting_documents,
     fct_receipts_to_appointments,
 )
-from clinicflow.plans.patients import dim_patients
+from clinicflow.plans.patients import active_patients_by_employee as active_patients
+from clinicflow.plans.patients import dim_patients, patient_identities, patient_sketches, treatment_episodes
 from clinicflow.plans.staging import STAGING_MODELS
 from clinicflow.sources.extract import EXTRACTS
 from clinicflow.plans.practice import PracticeData
@@ -221,6 +224,41 @@ def build_dim_patients(spark: SparkSession, source_dir: str, root: str | None =
     return spark.read.parquet(replace_table(table, resolve_root(spark, source_dir, root), "core", "dim_patients").path)
 
 
+def build_treatment_episodes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the treatment episodes of every patient; returns the stored table."""
+    data = PracticeData(spark, source_dir)
+    table = treatment_episodes(data.raw("raw_receipts"), data.staged("stg_appointments"))
+    return spark.read.parquet(replace_table(table, resolve_root(spark, source_dir, root), "core", "fct_treatment_episodes").path)
+
+
+def link_patient_identities(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the masked identities with a common number for each person; returns the stored table."""
+    table = patient_identities(PracticeData(spark, source_dir).source("src_receipts"))
+    return spark.read.parquet(replace_table(table, resolve_root(spark, source_dir, root), "core", "dim_patient_identities").path)
+
+
+def active_patients_by_employee(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish monthly patient sketches; returns the patients of the past twelve months, read off them."""
+    data = PracticeData(spark, source_dir)
+    sketches = patient_sketches(data.raw("raw_receipts"), data.staged("stg_appointments"))
+    stored = replace_table(sketches, resolve_root(spark, source_dir, root), "core", "patient_sketches")
+    return active_patients(spark.read.parquet(stored.path))
+
+
+def share_anonymous_billing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish billing figures that at least five patients share, and how many lines they leave out; returns the figures."""
+    root = resolve_root(spark, source_dir, root)
+    figures, left_out = anonymous_billing(PracticeData(spark, source_dir).staged("stg_invoice_line_items"))
+    replace_table(left_out, root, "reports", "anonymous_billing_left_out")
+    return spark.read.parquet(replace_table(figures, root, "shared", "anonymous_billing").path)
+
+
+def monthly_practice_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish appointments, prescriptions and value by month, employee and payer with all subtotals; returns the stored cube."""
+    cube = practice_cube(PracticeData(spark, source_dir).receipts_to_appointments)
+    return spark.read.parquet(replace_table(cube, resolve_root(spark, source_dir, root), "reports", "monthly_practice_cube").path)
+
+
 def refresh_changed_receipts(
     spark: SparkSession, source_dir: str, root: str | None = None, since: dt.date = CHANGED_SINCE
 ) -> DataFrame:
