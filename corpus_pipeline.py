@@ -18,7 +18,8 @@ from clinicflow.llm.mixing import mix
 from clinicflow.llm.packing import pack, tokenized_pieces, tokenizer_path
 from clinicflow.llm.quality_rules import judged
 from clinicflow.llm.simhash import near_duplicate_groups
-from clinicflow.llm.tables import keyed, read_table, shared_folder
+from clinicflow.llm.tables import keyed, read_table
+from clinicflow.sources.checkpoints import shared_folder
 
 
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
