@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from clinicflow.llm.tables import keyed, read_table, saved, with_running_totals
+from clinicflow.llm.tables import keyed, read_table, with_running_totals
+from clinicflow.sources.checkpoints import saved
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 64_000_000  # of words and their ids, in each Python worker
+LONGEST_REMEMBERED = 64  # bytes of a word; longer ones hardly ever come again
 TRAILING = b".,;:!?#$%&*"  # the tokenizer never joins these with a letter or digit before them
 
 
@@ -36,6 +38,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
     def _ids(self, word: bytes) -> bytes:
         if word.isalpha():  # of bytes: a-z and A-Z only
@@ -45,16 +48,20 @@ class WordEncoder:
         return np.array(ids, "<u4").tobytes()
 
     def learn(self, words: set[bytes]) -> None:
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in [w for w in words if w not in known]:
-            core = word.rstrip(TRAILING)
-            parts = (core, word[len(core) :]) if core.decode()[-1:].isalnum() else (word,)
-            for part in parts:
-                if part not in known:
-                    known[part] = self._ids(part) if part else b""
-            known[word] = b"".join(known[part] for part in parts)
+        """Remember the ids of words; all earlier ones are forgotten when they take too much room."""
+        if self.size > REMEMBERED_BYTES:
+            self.known.clear()
+            self.size = 0
+        for word in words - self.known.keys():
+            self.known[word] = ids = self._word(word)
+            self.size += len(word) + len(ids)
+
+    def _word(self, word: bytes) -> bytes:
+        core = word.rstrip(TRAILING)
+        last = core.decode()[-1:]
+        # the letters that become two in lower case, such as a capital I with a dot, are joined with what follows
+        parts = (core, word[len(core) :]) if last.isalnum() and len(last.lower()) == 1 else (word,)
+        return b"".join(self._ids(part) for part in parts if part)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -62,8 +69,8 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+            self.learn({word for word in words if len(word) <= LONGEST_REMEMBERED})
+            return b"".join(self.known[word] if len(word) <= LONGEST_REMEMBERED else self._word(word) for word in words)
 
 
 @cache

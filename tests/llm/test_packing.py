@@ -64,3 +64,17 @@ def test_equal_sequences_are_planned_as_if_one_by_one():
                 assert plan_sequences({s: n for s, n in left.items() if n}, 32)[0][0] == contents
                 left = {s: n - contents.get(s, 0) for s, n in left.items()}
         assert not any(left.values())
+
+
+def test_capital_i_with_dot_and_long_words_without_spaces():
+    """Random words with the letter whose lower case is two characters; long texts without spaces are not remembered."""
+    path, rng = tokenizer_path(), random.Random(4)
+    encoder, plain = WordEncoder(path), Tokenizer.from_file(path)
+    words = ["".join(rng.choice("abİI.,!Éß9") for _ in range(rng.randint(1, 8))) for _ in range(3000)]
+    for text in ["GÜNDEMİ.", *words, " ".join(words)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    before = encoder.size
+    for _ in range(50):
+        text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(3000))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert encoder.size == before == sum(len(k) + len(v) for k, v in encoder.known.items())
