@@ -12,11 +12,26 @@ def remainder(doc_id: str, parts: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
+PIECES = 8  # of a long text, spread over its whole length
+
+
+def spread_pieces(text: str, characters: int, seed: int):
+    """Column ``text`` cut to ``characters``: one piece from each eighth of a longer text, at a hashed place."""
+    length, piece = F.length(text), characters // PIECES
+    part = F.expr(f"length({text}) div {PIECES}")
+
+    def cut(k: int):
+        start = k * part + F.pmod(F.xxhash64(F.lit(seed + k), "doc_id"), part - piece + 1)
+        return F.substring(F.col(text), start.cast("int") + 1, F.lit(piece))
+
+    return F.when(length <= characters, F.col(text)).otherwise(F.concat_ws("\n", *[cut(k) for k in range(PIECES)]))
+
+
 def labelled_sample(rows: DataFrame, documents: int, characters: int, seed: int = 5) -> pd.DataFrame:
-    """About ``documents`` texts spread evenly over the labels, each cut to ``characters``, for the driver.
+    """About ``documents`` texts spread evenly over the labels, at most ``characters`` of each, for the driver.
 
     ``rows`` has ``doc_id``, ``text`` and ``label``. Rows are drawn by a hash of
-    the id, so reruns agree. Labels with few rows give all they have; twice
+    the id, so reruns agree. Longer texts give pieces from all over their length. Labels with few rows give all they have; twice
     ``documents`` is never exceeded, even if one row is repeated without end.
     """
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -28,4 +43,4 @@ def labelled_sample(rows: DataFrame, documents: int, characters: int, seed: int
     for label, count in counts.items():
         mine = (F.col("label") == F.lit(label)) & (chance < share / count)
         drawn = mine if drawn is None else drawn | mine
-    return rows.where(drawn).select("label", F.left("text", F.lit(characters)).alias("text")).limit(2 * documents).toPandas()
+    return rows.where(drawn).select("label", spread_pieces("text", characters, seed).alias("text")).limit(2 * documents).toPandas()

@@ -5,6 +5,7 @@ from rows import ODD, documents
 from clinicflow.llm import languages, quality_classifier
 from clinicflow.llm.languages import document_languages, predict
 from clinicflow.llm.quality_classifier import quality_scores, scored_documents
+from clinicflow.llm.samples import labelled_sample
 
 
 def test_held_out_quality(spark, data_dir):
@@ -41,3 +42,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert predict("the dog", model)[0] == "en" and predict("die Katze " * 100_000, model)[0] == "de"
     assert {predict(t, model) for t in (None, "", " 12 ½ !_", "²³")} == {("und", 0.0)}
     assert predict("the", languages.train(labelled.limit(0))) == ("und", 0.0)
+
+
+def test_signals_late_in_long_texts_are_learnt(spark):
+    """All texts begin alike; only their second halves tell the labels apart."""
+    start, late = "the same start of all texts " * 2000, {"de": "der Hund und die Katze ", "fr": "le chien avec un chat "}
+    rows = [(i, start + late[label] * 2500, label) for i in range(6) for label in late]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    sample = labelled_sample(labelled, 100, 4000)
+    assert len(sample) == 12 and all(3500 < len(t) < 4100 for t in sample["text"])
+    model = languages.train(labelled)
+    assert [predict(late[label], model)[0] for label in late] == list(late)
