@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from clinicflow.llm.tables import saved
+from clinicflow.sources.checkpoints import saved
 
 # Customary notices, and passages that tell the full licence texts apart, by SPDX licence identifier.
 NOTICES = {
@@ -89,6 +89,9 @@ WINDOWS = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.15, 1.3)  # lengths of the compared p
 MIN_TERMS = 4  # of a notice that a passage must have, or all of a shorter one; a lone "mit", German for "with", is no notice
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+# Terms that make another licence of a notice: versions, and the variants of the Creative Commons licences and MIT-0.
+VARIANT = re.compile(r"v?[0-9]+(?:\.[0-9]+)+|0|n[cd]|sa|noncommercial|noderiv(?:ative)?s|sharealike")
+DECLARATION = r"SPDX-License-Identifier:\s*\S"
 
 
 class NoticeMatcher:
@@ -109,6 +112,7 @@ class NoticeMatcher:
         self.least = [min(MIN_TERMS, len(set(terms))) for _, terms in texts]
         self.lengths = [len(terms) for _, terms in texts]
         self.squares = np.append(self.weights**2, self.unknown)
+        self.variants = [{term for term in terms if VARIANT.fullmatch(term)} for _, terms in texts]
 
     def similarity(self, row: int, window: np.ndarray) -> float:
         """Similarity of a window of term numbers, -1 for unknown terms, to one notice."""
@@ -133,12 +137,16 @@ class NoticeMatcher:
             return None, 0.0
         numbers = np.array([self.terms.get(t, -1) for t in terms])
         norms = np.append(0.0, self.squares[numbers].cumsum())
+        telling = [(at, term) for at, term in enumerate(terms) if VARIANT.fullmatch(term)]
         best, licence = MIN_SIMILARITY - 1e-9, None
         for row in sorted(possible, key=lambda row: -self.lengths[row]):
+            others = np.array([at for at, term in telling if term not in self.variants[row]], np.int64)
             products = np.append(0.0, np.append(self.matrix[row] * self.weights, 0.0)[numbers].cumsum())
             for size in sorted({min(len(terms), math.ceil(self.lengths[row] * part)) for part in WINDOWS}):
                 bounds = (products[size:] - products[:-size]) / np.sqrt(norms[size:] - norms[:-size])
                 starts = np.flatnonzero(bounds > best + 1e-9)
+                # a version or variant that the notice lacks, in the window or up to two terms after it, names another licence
+                starts = starts[np.searchsorted(others, starts) == np.searchsorted(others, starts + size + 1, "right")]
                 for start in starts[np.argsort(-bounds[starts], kind="stable")]:
                     if bounds[start] <= best + 1e-9:
                         break
@@ -159,31 +167,35 @@ def notices_in(text: str, notices: dict[str, list[str]]) -> Column:
     return scan(F.col(text))
 
 
-def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """``path``, ``licence``, ``similarity`` and ``licence_file`` of every row of ``files`` (``path``, ``text``).
+def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``path``, ``licence``, ``similarity`` and ``licence_file`` of every row of ``files`` (``path``, ``text``), beside the ``carried`` columns.
 
     A notice in the file itself counts first; ``licence_file`` is then the
     file's own path. Otherwise the file takes over the licence of the licence
     file (LICENSE, COPYING ...) in its own or the nearest directory above; of
-    several in one directory, the most similar, then the first by path. Files
+    several in one directory, the most similar, then the first by path. A file
+    with an SPDX identifier that no notice has takes over none. Files
     without either, and those without a path or text, have null there. An
     empty table gives an empty result.
     """
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    scanned = files.select("path", notices_in("text", notices).alias("found"))
-    scanned = saved(scanned.select("path", folder.alias("folder"), "found.licence", "found.similarity"))
+    declared = F.coalesce(F.col("text").rlike(DECLARATION), F.lit(False)).alias("_declared")
+    scanned = files.select("path", *[F.col(c).alias(f"_carried_{c}") for c in carried], declared, notices_in("text", notices).alias("found"))
+    scanned = saved(scanned.select("*", folder.alias("folder"), "found.licence", "found.similarity").drop("found"))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     best = F.min(F.struct((-F.col("similarity")).alias("order"), F.col("path").alias("licence_file"), "licence", "similarity"))
     granted = scanned.where(name.rlike(LICENCE_FILE) & F.col("licence").isNotNull()).groupBy("folder").agg(best.alias("granted"))
     # Each directory looks upwards once, however many files it has.
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda depth: F.struct(depth.alias("depth"), F.array_join(F.slice(parts, 1, depth), "/").alias("above")))
-    folders = scanned.where("licence IS NULL AND folder IS NOT NULL").select("folder").distinct()
+    folders = scanned.where("licence IS NULL AND NOT _declared AND folder IS NOT NULL").select("folder").distinct()
     steps = folders.select("folder", F.explode(above).alias("step")).select("folder", "step.depth", "step.above")
     nearest = steps.join(granted.withColumnRenamed("folder", "above"), "above").groupBy("folder").agg(F.max_by("granted", "depth").alias("granted"))
-    joined = scanned.join(nearest, "folder", "left")
+    inherited = F.when(~F.col("_declared"), F.col("granted")).alias("granted")
+    joined = scanned.join(nearest, "folder", "left").select(*scanned.columns, inherited)
     own = F.col("licence").isNotNull()
     return joined.select(
+        *[F.col(f"_carried_{c}").alias(c) for c in carried],
         "path",
         F.coalesce("licence", "granted.licence").alias("licence"),
         F.when(own, F.col("similarity")).otherwise(F.col("granted.similarity")).alias("similarity"),

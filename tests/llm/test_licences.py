@@ -83,3 +83,14 @@ def test_short_notices_count_when_whole():
     assert {name: scan(f"# SPDX-License-Identifier: {name}\nimport os\n")[0] for name in lines} == lines
     assert scan("Licensed under MIT.")[0] == "MIT"
     assert [scan(text)[0] for text in ("mit", "Kaffee mit Milch", "SPDX-License-Identifier: Zlib", "under mit")] == [None] * 4
+
+
+def test_other_versions_and_variants_are_other_licences(spark):
+    scan = NoticeMatcher(NOTICES).scan
+    for text in ("Licensed under CC BY 3.0.", "Licensed under CC BY-ND 4.0.", "Licensed under the Apache License, Version 1.1."):
+        assert scan(text)[0] is None
+    names = ["CC-BY-3.0", "CC-BY-ND-4.0", "Apache-1.1", "MIT-0", "EPL-2.0", "Zlib", "BSL-1.0", "MIT"]
+    rows = [(None if i == 0 else -i, f"d/{i}.c", f"// SPDX-License-Identifier: {name}\nint x;") for i, name in enumerate(names)]
+    rows += [(20, "d/LICENSE", NOTICES["ISC"][0]), (21, "d/plain.c", "int x;")]
+    found = file_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"), carried=("doc_id",)).collect()
+    assert {r.doc_id: r.licence for r in found} == dict.fromkeys([None, *range(-6, 0)]) | {-7: "MIT", 20: "ISC", 21: "ISC"}
