@@ -20,6 +20,7 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
@@ -27,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from clinicflow.llm.tables import keyed, read_table, saved, shared_folder
+from clinicflow.llm.tables import keyed, read_table
+from clinicflow.sources.checkpoints import saved, shared_folder
 
 MIN_SHARED_BYTES = 100  # smaller payloads are always written in full
 MAX_BATCH_BYTES = 32 * 1024 * 1024  # of payloads handed back to Spark at once
@@ -160,7 +162,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = file_system(folder)
         name, out, offset, waiting = f"{uuid.uuid4().hex}.cdx.gz", None, 0, []
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             waiting += [] if batch is None else batch.values.tolist()
             blocks = []
             while len(waiting) >= BLOCK_CAPTURES or (batch is None and waiting):
