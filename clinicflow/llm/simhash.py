@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from clinicflow.llm.components import connected_components
-from clinicflow.llm.tables import read_table, saved
+from clinicflow.llm.tables import read_table
+from clinicflow.operators import connected_components
+from clinicflow.sources.checkpoints import saved
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -93,7 +94,9 @@ def near_duplicate_groups(
     """
     marked = saved(documents.select("doc_id", *carried, fingerprints("text", words).alias("fingerprint")))
     distinct = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_fingerprints(distinct.select("fingerprint"), max_distance))
+    # Fingerprints are short, but each is sent to many values, so they are dealt to as many tasks as other shuffles.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    roots = connected_components(close_fingerprints(distinct.select("fingerprint").repartition(tasks), max_distance))
     rooted = distinct.join(roots.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("b", "fingerprint").alias("root")
     )

@@ -4,7 +4,7 @@ import xxhash
 from pyspark.sql import functions as F
 from rows import ODD, documents
 
-from clinicflow.llm.components import connected_components
+from clinicflow.operators import connected_components
 from clinicflow.llm.simhash import close_fingerprints, fingerprint, near_duplicate_groups, near_duplicates
 
 
