@@ -140,13 +140,14 @@ class NoticeMatcher:
         telling = [(at, term) for at, term in enumerate(terms) if VARIANT.fullmatch(term)]
         best, licence = MIN_SIMILARITY - 1e-9, None
         for row in sorted(possible, key=lambda row: -self.lengths[row]):
+            reach = 3 if self.variants[row] else 0  # a notice with a version may be cut off before it
             others = np.array([at for at, term in telling if term not in self.variants[row]], np.int64)
             products = np.append(0.0, np.append(self.matrix[row] * self.weights, 0.0)[numbers].cumsum())
             for size in sorted({min(len(terms), math.ceil(self.lengths[row] * part)) for part in WINDOWS}):
                 bounds = (products[size:] - products[:-size]) / np.sqrt(norms[size:] - norms[:-size])
                 starts = np.flatnonzero(bounds > best + 1e-9)
-                # a version or variant that the notice lacks, in the window or up to two terms after it, names another licence
-                starts = starts[np.searchsorted(others, starts) == np.searchsorted(others, starts + size + 1, "right")]
+                # a version or variant that the notice lacks, in the window or soon after it, names another licence
+                starts = starts[np.searchsorted(others, starts) == np.searchsorted(others, starts + size + reach, "right")]
                 for start in starts[np.argsort(-bounds[starts], kind="stable")]:
                     if bounds[start] <= best + 1e-9:
                         break
