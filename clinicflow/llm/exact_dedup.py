@@ -14,7 +14,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import SPACE, keyed, read_table, saved
+from clinicflow.llm.tables import SPACE, keyed, read_table
+from clinicflow.sources.checkpoints import saved
 
 # A chunk has 1,024 to 8,192 characters and ends after a word whose last letter is one of these.
 CHUNK = r"(?s).{1024,8192}?(?<=[dnt] )(?=[a-h])|.{1,8192}"

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import WORD, keyed, read_table, saved, stratum, with_running_totals
+from clinicflow.llm.tables import WORD, keyed, read_table, stratum, with_running_totals
+from clinicflow.sources.checkpoints import saved
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARE = 1.5  # words of the mix for each word of the corpus

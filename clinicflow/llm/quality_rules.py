@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import SPACE, keyed, read_table, saved, stratum
+from clinicflow.llm.tables import SPACE, keyed, read_table, stratum
+from clinicflow.sources.checkpoints import saved
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from clinicflow.llm.tables import read_table, saved, with_running_totals
+from clinicflow.llm.tables import read_table, with_running_totals
+from clinicflow.sources.checkpoints import saved
 
 RESULTS = 50
 BLOCK_TERMS = 200_000  # terms of the queries that are answered in one pass over the documents

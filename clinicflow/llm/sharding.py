@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import keyed, read_table, saved, stratum, with_running_totals
+from clinicflow.llm.tables import keyed, read_table, stratum, with_running_totals
+from clinicflow.sources.checkpoints import saved
 
 SHARDS = 40
 SEED = 11

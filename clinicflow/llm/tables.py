@@ -1,15 +1,15 @@
-"""What the operations on text collections share: tables, stable row keys, saved
-results and running totals that no single task has to compute."""
+"""What the operations on text collections share: tables, stable row keys and
+running totals that no single task has to compute."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicflow.sources.checkpoints import saved
 from clinicflow.sources.tables import source_path
 
 # ASCII white space and everything else, as in Java and Python patterns.
@@ -22,27 +22,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, name))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that driver and executors share for intermediate results.
-
-    It is the session's checkpoint folder. Where none is set, a local session
-    gets a temporary one; a cluster must name one in ``spark.checkpoint.dir``.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
-def saved(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, so a lost executor costs no recomputation."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def keyed(rows: DataFrame) -> DataFrame:
     """``rows`` as two columns: ``key``, which no two rows share, and ``row`` with all their columns.
 
