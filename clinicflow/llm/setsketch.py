@@ -11,7 +11,6 @@ full sets decide.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
-from clinicflow.llm.components import connected_components
-from clinicflow.llm.tables import keyed, read_table, saved
+from clinicflow.llm.tables import keyed, read_table
+from clinicflow.operators import connected_components
+from clinicflow.sources.checkpoints import saved
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -124,31 +124,45 @@ def _likely(size_a: pd.Series, size_b: pd.Series, sketch_a: pd.Series, sketch_b:
     return pd.Series(found >= SIMILARITY_PERCENT / 100 - MARGIN)
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of shingles are similar."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
+
+
 @pandas_udf(BooleanType())
-def _similar(texts_a: pd.Series, texts_b: pd.Series) -> pd.Series:
-    recent = lru_cache(maxsize=2)(shingles)  # many texts in a row are compared with the same one
+def _similar(sets_a: pd.Series, sets_b: pd.Series) -> pd.Series:
+    return pd.Series([_alike(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(sets_a, sets_b, strict=True)], dtype=bool)
 
-    def compare(text_a, text_b):
-        a, b = recent(text_a), recent(text_b)
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
 
-    return pd.Series([compare(a, b) for a, b in zip(texts_a, texts_b, strict=True)], dtype=bool)
+@pandas_udf(BinaryType())
+def _full_sets(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).tobytes())
 
 
 def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    """Likely pairs with different labels between two blocks of one bucket, or within one block."""
+    """Links that join differently labelled sets between two blocks of one bucket, or within one block.
+
+    Sets that are joined share a label from then on and are not compared any
+    more, so there are always fewer links than sets.
+    """
     sketches = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(-1, REGISTERS)
-    ids, labels, sizes, blocks = (rows[c].to_numpy() for c in ("id", "label", "n_shingles", "block"))
+    ids, labels, sizes, blocks = (rows[c].to_numpy(copy=True) for c in ("id", "label", "n_shingles", "block"))
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
     within = rows["low"].iat[0] == rows["high"].iat[0]
     found = []
     for at in range(len(rows)) if within else np.flatnonzero(blocks == rows["low"].iat[0]):
         others = np.flatnonzero((labels != labels[at]) & ((ids > ids[at]) if within else (blocks != blocks[at])))
         near = sketches[others]
         above, below = (sketches[at] > near).sum(axis=1), (sketches[at] < near).sum(axis=1)
-        likely = others[similarity(sizes[at], sizes[others], above, below) >= SIMILARITY_PERCENT / 100 - MARGIN]
-        found += [(ids[at], ids[other]) for other in likely]
-    return pd.DataFrame([(max(p), min(p)) for p in found], columns=["a", "b"], dtype="int64")
+        agree = above + below < 0.3 * REGISTERS  # sets within the margin differ in fewer registers
+        others, above, below = others[agree], above[agree], below[agree]
+        if len(others):
+            for other in others[similarity(sizes[at], sizes[others], above, below) >= SIMILARITY_PERCENT / 100 - MARGIN]:
+                if labels[other] != labels[at] and _alike(sets[at], sets[other]):
+                    found.append((max(ids[at], ids[other]), min(ids[at], ids[other])))
+                    labels[labels == labels[other]] = labels[at]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -158,11 +172,10 @@ def _both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs that are similar by their full sets of shingles."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "key"), "id")
-    texts = saved(documents.join(wanted, "key").select("id", "row.text"))
-    return saved(_both(pairs, texts, "text").where(_similar("text_a", "text_b")).select("a", "b"))
+def _with_shingles(ids: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """The full sets of shingles of some texts: ``id`` and ``shingles``."""
+    wanted = ids.distinct().join(sets.select("id", "key"), "id")
+    return saved(documents.join(wanted, "key").select("id", _full_sets("row.text").alias("shingles")))
 
 
 def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -172,8 +185,8 @@ def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
     are compared with its most typical one, that which meets the most others
     anywhere. This joins large groups of near copies with few comparisons.
     What is then still apart in a bucket is compared with each other, by
-    sketches and in blocks of bounded size, so no link is lost and only likely
-    pairs leave a task.
+    sketches and in blocks of bounded size, so no link is lost, and what leaves
+    a task are links that join groups, not pairs.
     """
     band = lambda k: F.xxhash64(k, F.expr(f"substring(registers, {BAND_REGISTERS} * band + 1, {BAND_REGISTERS})"))
     bands = sets.select("id", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")).select("id", band(F.col("band")).alias("bucket"))
@@ -184,17 +197,21 @@ def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
     around = saved(met.join(saved(centres), "bucket").where("id != centre"))
     pairs = around.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
     likely = _both(pairs, sets, "n_shingles", "registers").where(_likely("n_shingles_a", "n_shingles_b", "registers_a", "registers_b"))
-    links = _confirmed(saved(likely.select("a", "b")), sets, documents)
+    likely = saved(likely.select("a", "b"))
+    full = _with_shingles(likely.select(F.explode(F.array("a", "b")).alias("id")), sets, documents)
+    links = connected_components(_both(likely, full, "shingles").where(_similar("shingles_a", "shingles_b")).select("a", "b"))
 
-    labels = connected_components(links).select(F.col("a").alias("id"), F.col("b").alias("label"))
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("label"))
     labelled = saved(around.join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label")))
     apart = labelled.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last"), F.count(F.lit(1)).alias("members"))
-    rest = labelled.join(saved(apart.where("first < last")), "bucket").join(sets.select("id", "n_shingles", "registers"), "id")
+    rest = saved(labelled.join(saved(apart.where("first < last")), "bucket"))
+    full = _with_shingles(rest.select("id"), sets, documents)
+    rest = rest.join(full.join(sets.select("id", "n_shingles", "registers"), "id"), "id")
     blocks = F.ceil(F.col("members") / BLOCK)
     placed = rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     ranged = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    further = ranged.groupBy("bucket", "low", "high").applyInPandas(_compare_blocks, "a long, b long").distinct()
-    return links.unionByName(_confirmed(saved(further), sets, documents))
+    further = ranged.groupBy("bucket", "low", "high").applyInPandas(_compare_blocks, "a long, b long")
+    return links.unionByName(further)
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
