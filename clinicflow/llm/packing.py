@@ -19,7 +19,8 @@ from clinicflow.sources.checkpoints import saved
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_BYTES = 64_000_000  # of words and their ids, in each Python worker
+REMEMBERED_BYTES = 200_000_000  # of words and their ids, in each Python worker
+ENTRY_BYTES = 150  # that each remembered word takes beside them
 LONGEST_REMEMBERED = 64  # bytes of a word; longer ones hardly ever come again
 TRAILING = b".,;:!?#$%&*"  # the tokenizer never joins these with a letter or digit before them
 
@@ -47,21 +48,25 @@ class WordEncoder:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of words; all earlier ones are forgotten when they take too much room."""
-        if self.size > REMEMBERED_BYTES:
-            self.known.clear()
-            self.size = 0
-        for word in words - self.known.keys():
-            self.known[word] = ids = self._word(word)
-            self.size += len(word) + len(ids)
+    def _remember(self, word: bytes, ids: bytes) -> bytes:
+        if len(word) <= LONGEST_REMEMBERED and word not in self.known:
+            self.known[word] = ids
+            self.size += len(word) + len(ids) + ENTRY_BYTES
+        return ids
+
+    def _part(self, part: bytes) -> bytes:
+        ids = self.known.get(part)
+        return self._remember(part, self._ids(part)) if ids is None else ids
 
     def _word(self, word: bytes) -> bytes:
+        """The ids of a word, which is remembered unless it is long."""
+        if (ids := self.known.get(word)) is not None:
+            return ids
         core = word.rstrip(TRAILING)
         last = core.decode()[-1:]
         # the letters that become two in lower case, such as a capital I with a dot, are joined with what follows
         parts = (core, word[len(core) :]) if last.isalnum() and len(last.lower()) == 1 else (word,)
-        return b"".join(self._ids(part) for part in parts if part)
+        return self._remember(word, b"".join(self._part(part) for part in parts if part))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -69,8 +74,10 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            self.learn({word for word in words if len(word) <= LONGEST_REMEMBERED})
-            return b"".join(self.known[word] if len(word) <= LONGEST_REMEMBERED else self._word(word) for word in words)
+            if self.size > REMEMBERED_BYTES:
+                self.known.clear()
+                self.size = 0
+            return b"".join(map(self._word, words))
 
 
 @cache

@@ -6,7 +6,7 @@ import numpy as np
 from rows import ODD, documents
 from tokenizers import Tokenizer
 
-from clinicflow.llm.packing import WordEncoder, pack, packed_documents, plan_sequences, tokenized_pieces, tokenizer_path
+from clinicflow.llm.packing import ENTRY_BYTES, WordEncoder, pack, packed_documents, plan_sequences, tokenized_pieces, tokenizer_path
 from clinicflow.llm.tables import keyed
 
 
@@ -77,4 +77,4 @@ def test_capital_i_with_dot_and_long_words_without_spaces():
     for _ in range(50):
         text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(3000))
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
-    assert encoder.size == before == sum(len(k) + len(v) for k, v in encoder.known.items())
+    assert encoder.size == before == sum(len(k) + len(v) + ENTRY_BYTES for k, v in encoder.known.items())
