@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ SAMPLE_CHARACTERS = 4000  # of each of them
 BUCKETS = 1 << 15
 NGRAMS = (1, 2, 3)
 BLOCK = 1 << 18  # characters looked at together, to bound memory
+PRODUCTS = 1 << 22  # numbers multiplied together, to bound memory
 UNKNOWN = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -62,16 +64,49 @@ def train(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: in
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def log_probabilities(texts: Sequence[str | None], model: LanguageModel) -> np.ndarray:
+    """Log probability of every text in each language; 0 in all of them for a text without a letter.
+
+    The texts' n-gram counts are the rows of a sparse matrix, which is
+    multiplied with the model's. Large batches are multiplied in several steps.
+    """
+    totals = np.zeros((len(texts), len(model.languages)))
+    rows, buckets, counts, entries = [], [], [], 0
+
+    def multiply():
+        starts = np.cumsum([0, *map(len, buckets[:-1])])
+        products = np.concatenate(counts)[:, None] * model.log_probability[np.concatenate(buckets)]
+        np.add.at(totals, rows, np.add.reduceat(products, starts))
+
+    for row, text in enumerate(texts):
+        for found in _blocks(text):
+            count = np.bincount(found, minlength=BUCKETS)
+            rows.append(row)
+            buckets.append(np.flatnonzero(count))
+            counts.append(count[buckets[-1]])
+            entries += len(buckets[-1])
+            if entries * len(model.languages) > PRODUCTS:
+                multiply()
+                rows, buckets, counts, entries = [], [], [], 0
+    if rows:
+        multiply()
+    return totals
+
+
+def predictions(texts: Sequence[str | None], model: LanguageModel) -> pd.DataFrame:
+    """The likeliest ``language`` of each text and its probability as ``score``; ``und`` and 0 if it has no letter."""
+    if not model.languages:
+        return pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": 0.0})
+    totals = log_probabilities(texts, model)
+    known = totals.any(axis=1)
+    best = np.array(model.languages, object)[totals.argmax(axis=1)]
+    score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+    return pd.DataFrame({"language": np.where(known, best, UNKNOWN), "score": np.where(known, score, 0.0)})
+
+
 def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    """The likeliest language of a text and its probability; ``und`` and 0 if it has no letter."""
-    total, seen = np.zeros(len(model.languages)), False
-    for found in _blocks(text):
-        total += model.log_probability[found].sum(axis=0, dtype=np.float64)
-        seen = True
-    if not seen or not model.languages:
-        return UNKNOWN, 0.0
-    best = int(total.argmax())
-    return model.languages[best], float(1 / np.exp(total - total[best]).sum())
+    """Language and score of a single text."""
+    return tuple(predictions([text], model).iloc[0])
 
 
 def predicted_languages(text: str, model: LanguageModel):
@@ -84,7 +119,7 @@ def predicted_languages(text: str, model: LanguageModel):
 
     @pandas_udf("language string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([predict(t, sent.value) for t in texts], columns=["language", "score"])
+        return predictions(texts, sent.value)
 
     return of(F.col(text))
 

@@ -1,9 +1,11 @@
+import math
 import zlib
 
+import pytest
 from rows import ODD, documents
 
 from clinicflow.llm import languages, quality_classifier
-from clinicflow.llm.languages import document_languages, predict
+from clinicflow.llm.languages import document_languages, predict, predictions
 from clinicflow.llm.quality_classifier import quality_scores, scored_documents
 from clinicflow.llm.samples import labelled_sample
 
@@ -44,6 +46,27 @@ def test_texts_without_letters_have_no_language(spark):
     assert predict("the", languages.train(labelled.limit(0))) == ("und", 0.0)
 
 
+def test_batches_score_like_single_ngrams(spark, monkeypatch):
+    """Adding up the log probabilities of all n-grams one by one gives the same languages and scores."""
+    known = {"de": "der Hund und die Katze schlafen", "fr": "le chien et le chat dorment", "en": "the dog and the cat sleep"}
+    model = languages.train(spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate(known.items())], "doc_id long, text string, label string"))
+    texts = ["dog, und chat!", None, "Katze", "", "le the der " * 50, "42", "ç", *known.values()]
+
+    def plain(text):
+        letters = " " + " ".join("".join(c if c.isalpha() else " " for c in (text or "").lower()).split()) + " "
+        if not letters.strip():
+            return "und", 0.0
+        grams = [letters[at : at + n] for n in (1, 2, 3) for at in range(len(letters) - n + 1)]
+        total = [sum(float(model.log_probability[languages._buckets(g)[-1]][k]) for g in grams) for k in range(len(known))]
+        return model.languages[total.index(max(total))], 1 / sum(math.exp(t - max(total)) for t in total)
+
+    for products in (languages.PRODUCTS, 10):
+        monkeypatch.setattr(languages, "PRODUCTS", products)
+        found = predictions(texts, model)
+        assert list(found["language"]) == [plain(t)[0] for t in texts]
+        assert list(found["score"]) == pytest.approx([plain(t)[1] for t in texts])
+
+
 def test_signals_late_in_long_texts_are_learnt(spark):
     """All texts begin alike; only their second halves tell the labels apart."""
     start, late = "the same start of all texts " * 2000, {"de": "der Hund und die Katze ", "fr": "le chien avec un chat "}
