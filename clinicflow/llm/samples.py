@@ -31,8 +31,9 @@ def labelled_sample(rows: DataFrame, documents: int, characters: int, seed: int
     """About ``documents`` texts spread evenly over the labels, at most ``characters`` of each, for the driver.
 
     ``rows`` has ``doc_id``, ``text`` and ``label``. Rows are drawn by a hash of
-    the id, so reruns agree. Longer texts give pieces from all over their length. Labels with few rows give all they have; twice
-    ``documents`` is never exceeded, even if one row is repeated without end.
+    the id and sorted, so reruns agree. Longer texts give pieces from all over
+    their length. Labels with few rows give all they have; twice ``documents``
+    is never exceeded, even if one row is repeated without end.
     """
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts:
@@ -43,4 +44,5 @@ def labelled_sample(rows: DataFrame, documents: int, characters: int, seed: int
     for label, count in counts.items():
         mine = (F.col("label") == F.lit(label)) & (chance < share / count)
         drawn = mine if drawn is None else drawn | mine
-    return rows.where(drawn).select("label", spread_pieces("text", characters, seed).alias("text")).limit(2 * documents).toPandas()
+    sample = rows.where(drawn).select("label", spread_pieces("text", characters, seed).alias("text")).limit(2 * documents).toPandas()
+    return sample.sort_values(["label", "text"], ignore_index=True)

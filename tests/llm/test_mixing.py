@@ -1,6 +1,9 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 from rows import ODD, documents
 
 from clinicflow.llm.mixing import mix, mixed_sources
@@ -54,6 +57,29 @@ def test_documents_of_higher_weight_are_taken_more_often(spark):
     assert copies[1] > 1.2 * copies[0] > 0
 
 
+@pytest.mark.parametrize("given", [True, False])
+def test_the_choice_equals_that_of_a_plain_version(spark, given):
+    """Chances are the hash of seed, id and text; the lowest exponential keys fill the target."""
+    texts = {i: " ".join(["word"] * (1 + i * 7 % 23) + ["|"] * (i % 4)) for i in range(300)}
+
+    def draw(i):
+        digest = 42  # Spark's first seed; each value is hashed with the hash before it as seed
+        for value in (int(7).to_bytes(4, "little"), i.to_bytes(8, "little"), texts[i].encode()):
+            digest = xxhash.xxh64_intdigest(value, digest)
+        weight = max(0.1, i % 3 / 2) if given else max(0.1, 1 - (i % 4) / len(texts[i].split()))
+        return -math.log(((digest >> 11) + 0.5) / 2**53) / weight
+
+    left, chosen = 0.5 * sum(len(t.split()) for t in texts.values()), set()
+    for i in sorted(texts, key=draw):
+        size = len(texts[i].split())
+        if size / 2 < left:
+            chosen.add(i)
+        left -= size
+    quality = F.col("doc_id") % 3 / 2 if given else None
+    found = mix(keyed(documents(spark, [(i, t, "a") for i, t in texts.items()])), share=0.5, quality=quality).collect()
+    assert {r.doc_id for r in found if r.copies} == chosen
+
+
 def test_odd_rows_and_empty_table(spark):
     found = mix(keyed(documents(spark, ODD))).collect()
     assert len(found) == len(ODD) and all(0 <= r.copies <= 2 for r in found)
