@@ -15,13 +15,13 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import dashboard, jobs, pipeline, release
+from clinicflow.plans import completeness, dashboard, jobs, pipeline, release
 from clinicflow.streaming import appointments as streaming
 
 
 def available_jobs() -> dict:
     out = {}
-    for module in (jobs, pipeline, dashboard, release, streaming):
+    for module in (jobs, pipeline, completeness, dashboard, release, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(fn)
             returns_rows = signature.return_annotation in ("DataFrame", DataFrame)

@@ -20,6 +20,7 @@ from clinicflow.functions import (
     exact_ratio,
     growth_rate,
     iso_week,
+    month_offset,
     payer_class,
     period_start,
     safe_ratio,
@@ -54,7 +55,7 @@ KPI_LAG_MONTHS = 2
 
 def kpi_window_start(as_of: dt.date | None) -> F.Column:
     """First day of the comparison month (one before the KPI's "current" month)."""
-    return F.add_months(F.trunc(as_of_date(as_of), "month"), -(KPI_LAG_MONTHS + 1))
+    return month_offset(as_of_date(as_of), -(KPI_LAG_MONTHS + 1))
 
 
 def kpi_appointments_to_date(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
