@@ -8,6 +8,7 @@ from clinicflow.plans import pipeline
 
 JOBS = [
     pipeline.active_patients_by_employee,
+    pipeline.build_dim_patients,
 ]
 
 
