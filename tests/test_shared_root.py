@@ -9,6 +9,7 @@ from clinicflow.plans import pipeline
 JOBS = [
     pipeline.active_patients_by_employee,
     pipeline.build_dim_patients,
+    pipeline.build_accounting_documents,
 ]
 
 
