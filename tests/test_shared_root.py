@@ -10,6 +10,7 @@ JOBS = [
     pipeline.active_patients_by_employee,
     pipeline.build_dim_patients,
     pipeline.build_accounting_documents,
+    pipeline.build_receipts_to_appointments,
 ]
 
 
