@@ -11,6 +11,7 @@ JOBS = [
     pipeline.build_dim_patients,
     pipeline.build_accounting_documents,
     pipeline.build_receipts_to_appointments,
+    pipeline.build_dim_receipts,
 ]
 
 
