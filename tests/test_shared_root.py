@@ -12,6 +12,7 @@ JOBS = [
     pipeline.build_accounting_documents,
     pipeline.build_receipts_to_appointments,
     pipeline.build_dim_receipts,
+    pipeline.export_serving,
 ]
 
 
