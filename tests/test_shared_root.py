@@ -13,6 +13,7 @@ JOBS = [
     pipeline.build_receipts_to_appointments,
     pipeline.build_dim_receipts,
     pipeline.export_serving,
+    pipeline.build_treatment_episodes,
 ]
 
 
