@@ -14,6 +14,7 @@ JOBS = [
     pipeline.build_dim_receipts,
     pipeline.export_serving,
     pipeline.build_treatment_episodes,
+    pipeline.extract_employees,
 ]
 
 
