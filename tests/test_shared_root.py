@@ -15,6 +15,7 @@ JOBS = [
     pipeline.export_serving,
     pipeline.build_treatment_episodes,
     pipeline.extract_employees,
+    pipeline.extract_invoice_line_items,
 ]
 
 
