@@ -16,6 +16,7 @@ JOBS = [
     pipeline.build_treatment_episodes,
     pipeline.extract_employees,
     pipeline.extract_invoice_line_items,
+    pipeline.extract_appointments,
 ]
 
 
