@@ -17,6 +17,7 @@ JOBS = [
     pipeline.extract_employees,
     pipeline.extract_invoice_line_items,
     pipeline.extract_appointments,
+    pipeline.extract_invoices,
 ]
 
 
