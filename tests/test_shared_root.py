@@ -18,6 +18,7 @@ JOBS = [
     pipeline.extract_invoice_line_items,
     pipeline.extract_appointments,
     pipeline.extract_invoices,
+    pipeline.extract_receipts,
 ]
 
 
