@@ -19,6 +19,7 @@ JOBS = [
     pipeline.extract_appointments,
     pipeline.extract_invoices,
     pipeline.extract_receipts,
+    pipeline.hourly_refresh,
 ]
 
 
