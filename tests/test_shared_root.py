@@ -20,6 +20,7 @@ JOBS = [
     pipeline.extract_invoices,
     pipeline.extract_receipts,
     pipeline.hourly_refresh,
+    pipeline.load_raw_layer,
 ]
 
 
