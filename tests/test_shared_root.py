@@ -21,6 +21,7 @@ JOBS = [
     pipeline.extract_receipts,
     pipeline.hourly_refresh,
     pipeline.load_raw_layer,
+    pipeline.link_patient_identities,
 ]
 
 
