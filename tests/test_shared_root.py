@@ -22,6 +22,7 @@ JOBS = [
     pipeline.hourly_refresh,
     pipeline.load_raw_layer,
     pipeline.link_patient_identities,
+    pipeline.monthly_practice_cube,
 ]
 
 
