@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinicflow.plans import pipeline
+from clinicflow.plans import dashboard, pipeline
 
 JOBS = [
     pipeline.active_patients_by_employee,
@@ -23,6 +23,7 @@ JOBS = [
     pipeline.load_raw_layer,
     pipeline.link_patient_identities,
     pipeline.monthly_practice_cube,
+    dashboard.publish_dashboard_reports,
 ]
 
 
