@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinicflow.plans import dashboard, pipeline
+from clinicflow.plans import dashboard, pipeline, release
 
 JOBS = [
     pipeline.active_patients_by_employee,
@@ -24,6 +24,7 @@ JOBS = [
     pipeline.link_patient_identities,
     pipeline.monthly_practice_cube,
     dashboard.publish_dashboard_reports,
+    release.publish_core_release,
 ]
 
 
