@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinicflow.plans import dashboard, pipeline, release
+from clinicflow.plans import completeness, dashboard, pipeline, release
 
 JOBS = [
     pipeline.active_patients_by_employee,
@@ -25,6 +25,7 @@ JOBS = [
     pipeline.monthly_practice_cube,
     dashboard.publish_dashboard_reports,
     release.publish_core_release,
+    completeness.publish_staged_tables,
 ]
 
 
