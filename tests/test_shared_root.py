@@ -26,6 +26,7 @@ JOBS = [
     dashboard.publish_dashboard_reports,
     release.publish_core_release,
     completeness.publish_staged_tables,
+    pipeline.quality_report,
 ]
 
 
