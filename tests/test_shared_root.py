@@ -27,6 +27,7 @@ JOBS = [
     release.publish_core_release,
     completeness.publish_staged_tables,
     pipeline.quality_report,
+    pipeline.refresh_changed_receipts,
 ]
 
 
