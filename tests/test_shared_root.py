@@ -28,6 +28,7 @@ JOBS = [
     completeness.publish_staged_tables,
     pipeline.quality_report,
     pipeline.refresh_changed_receipts,
+    pipeline.share_anonymous_billing,
 ]
 
 
