@@ -29,6 +29,7 @@ JOBS = [
     pipeline.quality_report,
     pipeline.refresh_changed_receipts,
     pipeline.share_anonymous_billing,
+    pipeline.refresh_marts,
 ]
 
 
