@@ -53,7 +53,9 @@ def unmasked_patient_names(raw: Mapping[str, DataFrame], *names: DataFrame) -> D
 
     A text shows a name if the name's words stand in it side by side. Every
     run of as many words as some name has is looked up among the names; only
-    these few numbers of words reach the driver.
+    these few numbers of words reach the driver. The names are the hashed side
+    of the lookup and the texts stream past them unsorted, so words that very
+    many rows share, such as an insurer's name, need no memory for each row.
     """
     known = name_digests(reduce(DataFrame.unionByName, [n.select("PAT_Name") for n in names]))
     lengths = [r["words"] for r in known.select("words").distinct().collect()]
@@ -65,4 +67,4 @@ def unmasked_patient_names(raw: Mapping[str, DataFrame], *names: DataFrame) -> D
 
     none = F.array().cast("array<string>")
     looked_up = texts.select("table_name", "column_name", "row_id", F.explode(F.array_distinct(F.concat(none, *map(runs, lengths)))).alias("digest"))
-    return looked_up.join(known.select("digest"), "digest", "left_semi").select("table_name", "column_name", "row_id").distinct()
+    return looked_up.join(known.select("digest").hint("shuffle_hash"), "digest", "left_semi").select("table_name", "column_name", "row_id").distinct()

@@ -68,3 +68,17 @@ def test_unmasked_names(spark):
         ("raw_appointments", "Begruendung", 7), ("raw_invoices", "Name", 5), ("raw_receipts", "Diagnosetext", 1),
     ]
     assert unmasked_patient_names(raw, receipts.where("false")).count() == 0
+
+
+def test_texts_are_not_sorted_to_find_names(spark, capsys):
+    # Made-up name and insurer; with more names than can be broadcast, each text that names the insurer would be kept for the sort.
+    receipts = source_table(spark, "src_receipts", [{"Nr": n, "PAT_Name": "Berg, Jan", "KAS_Name": "Kasse Nord"} for n in (1, 2)])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        unmasked_patient_names({"raw_receipts": extract_receipts(receipts)}, receipts).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
